@@ -138,3 +138,21 @@ def melt(df: DataFrame, ids: list[str], columns: list[str], name: str = "column"
     return df.select(*ids, *[F.col(c).cast(cast).alias(c) for c in columns]).unpivot(
         ids, columns, name, value
     )
+
+
+def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int, salts: int = 16,
+          salt_on: Column | None = None) -> DataFrame:
+    """The first ``k`` rows per group by ``order`` (exact), adding ``rank`` 1..k.
+
+    A group may hold a third of the table, so rows are first ranked within
+    (group, salt) sub-groups; the true top k of a group is contained in the
+    union of its sub-groups' top k, at most ``salts x k`` rows, which are ranked
+    again per group.
+    """
+    salt = F.pmod(F.xxhash64(salt_on if salt_on is not None else F.monotonically_increasing_id()), F.lit(salts))
+    salted = df.withColumn("_salt", salt)
+    first = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*groups, "_salt").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).drop("_salt", "_r")
