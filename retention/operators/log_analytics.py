@@ -19,14 +19,16 @@ def _date(value: str | dt.date) -> dt.date:
 
 
 def within_dates(predictions: DataFrame, first: dt.date | None, last: dt.date) -> DataFrame:
-    """Rows whose UTC date of ts lies in [first, last] (no lower bound when ``first`` is None),
-    as a ts range that reaches the Parquet scan."""
+    """Distinct rows (one per id) whose UTC date of ts lies in [first, last] (no lower bound when
+    ``first`` is None), selected by a ts range that reaches the Parquet scan."""
     stop = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
     cond = F.col("ts") < F.lit(stop)
     if first is not None:
         start = dt.datetime.combine(first, dt.time(0), tzinfo=dt.timezone.utc)
         cond = (F.col("ts") >= F.lit(start)) & cond
-    return predictions.where(cond)
+    # Retried inserts are identical copies (same ts), so filtering first and de-duplicating after
+    # is exact, and the range reaches the scan instead of sitting above the de-duplication.
+    return predictions.where(cond).dropDuplicates(["id"])
 
 
 def _level(level: str) -> Column:

@@ -19,7 +19,7 @@ def batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def scores_by(spark: SparkSession, root: str, attribute: str = "Geography") -> DataFrame:
     utc(spark)
-    return sr.scores_by(logs.predictions(spark, root), cs.customers(spark, root), attribute)
+    return sr.scores_by(logs.predictions(spark, root), cs.customers(spark, root, columns=[attribute]), attribute)
 
 
 def top_at_risk(spark: SparkSession, root: str, k: int = 100, risk: str | None = None,
@@ -35,7 +35,8 @@ def recent_predictions(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def attach_scores(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
-    return sr.attach_scores(cs.customers(spark, root), logs.predictions(spark, root, distinct=False))
+    people = cs.customers(spark, root, columns=["Surname", "Geography", "Gender", "Age", "Balance"])
+    return sr.attach_scores(people, logs.predictions(spark, root, distinct=False))
 
 
 def risk_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -61,27 +62,27 @@ def daily_rollup(spark: SparkSession, root: str, target: str | None = None) -> D
 
 def day_metrics(spark: SparkSession, root: str, day: str = "2026-03-15") -> DataFrame:
     utc(spark)
-    return la.day_metrics(logs.predictions(spark, root), day)
+    return la.day_metrics(logs.predictions(spark, root, distinct=False), day)
 
 
 def prediction_trends(spark: SparkSession, root: str, as_of: str = "2026-03-31", days: int = 7) -> DataFrame:
     utc(spark)
-    return la.prediction_trends(logs.predictions(spark, root), as_of, days)
+    return la.prediction_trends(logs.predictions(spark, root, distinct=False), as_of, days)
 
 
 def period_stats(spark: SparkSession, root: str, as_of: str = "2026-03-31", days: int = 30) -> DataFrame:
     utc(spark)
-    return la.period_stats(logs.predictions(spark, root), as_of, days)
+    return la.period_stats(logs.predictions(spark, root, distinct=False), as_of, days)
 
 
 def risk_distribution(spark: SparkSession, root: str, as_of: str = "2026-03-31", days: int = 30) -> DataFrame:
     utc(spark)
-    return la.risk_distribution(logs.predictions(spark, root), as_of, days)
+    return la.risk_distribution(logs.predictions(spark, root, distinct=False), as_of, days)
 
 
 def week_over_week(spark: SparkSession, root: str, as_of: str = "2026-03-31") -> DataFrame:
     utc(spark)
-    return la.week_over_week(logs.predictions(spark, root), as_of)
+    return la.week_over_week(logs.predictions(spark, root, distinct=False), as_of)
 
 
 # Reference SQL (DuckDB) used to test the jobs above.

@@ -36,9 +36,17 @@ def latest_per_customer(df: DataFrame, key: str = "CustomerId", order: str = "Ro
     )
 
 
-def customers(spark: SparkSession, root: str, tidy: bool = False, labelled: bool = False) -> DataFrame:
-    """One row per customer; optionally tidied categories and only labelled rows."""
-    df = latest_per_customer(raw_customers(spark, root))
+def customers(spark: SparkSession, root: str, tidy: bool = False, labelled: bool = False,
+              columns: list[str] | None = None) -> DataFrame:
+    """One row per customer; optionally tidied categories, only labelled rows, and only ``columns``
+    (the key and order columns are always read), which keeps the scan to those columns."""
+    raw = raw_customers(spark, root)
+    if columns is not None:
+        keep = ["RowNumber", "CustomerId", *[c for c in columns if c not in ("RowNumber", "CustomerId")]]
+        if labelled and "Exited" not in keep:
+            keep.append("Exited")
+        raw = raw.select(*keep)
+    df = latest_per_customer(raw)
     if labelled:
         df = df.where(F.col("Exited").isNotNull())
     if tidy:
