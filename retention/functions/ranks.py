@@ -125,8 +125,20 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     return found.select(*groups, "q", quantile.alias("quantile"), "n")
 
 
-def quantile_columns(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles as one row per group with a named column per probability."""
+# Up to this many input rows, exact quantiles use Spark's ``percentile`` aggregate, whose state is a
+# value -> count map bounded by the row count; beyond it, the distributed rank search above.
+IN_MEMORY_QUANTILE_ROWS = 1_000_000
+
+
+def quantile_columns(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
+                     in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS) -> DataFrame:
+    """Exact quantiles (interpolated at q * (n - 1)) as one row per group with a named column per probability."""
+    if df.limit(in_memory_rows + 1).count() <= in_memory_rows:
+        ordered = sorted(set(probs.values()))
+        agg = F.percentile(F.col(value).cast("double"), F.lit(ordered)).alias("_q")
+        small = df.where(F.col(value).isNotNull())
+        q = small.groupBy(*groups).agg(agg) if groups else small.agg(agg)
+        return q.select(*groups, *[F.col("_q")[ordered.index(p)].alias(name) for name, p in probs.items()])
     long = exact_quantiles(df, groups, value, sorted(set(probs.values())))
     aggs = [F.max(F.when(F.col("q") == F.lit(float(q)), F.col("quantile"))).alias(name) for name, q in probs.items()]
     return long.groupBy(*groups).agg(*aggs) if groups else long.agg(*aggs)

@@ -30,3 +30,16 @@ def test_cumulative_descending_with_ties(spark):
     df = spark.createDataFrame(pdf).groupBy("k").sum("w").withColumnRenamed("sum(w)", "w")
     rows = {r["k"]: r["cum_w"] for r in cumulative(df, [], "k", ["w"], descending=True, buckets=3).collect()}
     assert rows == {0.9: 40, 0.5: 120, 0.3: 160, 0.1: 200}
+
+
+def test_quantile_paths_agree(spark):
+    from retention.functions.ranks import quantile_columns
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, 500).astype(str), "v": rng.exponential(10, 500).round(2)})
+    df = spark.createDataFrame(pdf)
+    probs = {"a": 0.1, "b": 0.5, "c": 0.95}
+    small = {r["g"]: r for r in quantile_columns(df, ["g"], "v", probs).collect()}
+    large = {r["g"]: r for r in quantile_columns(df, ["g"], "v", probs, in_memory_rows=10).collect()}
+    for g in small:
+        for k in probs:
+            assert abs(small[g][k] - large[g][k]) < 1e-9
