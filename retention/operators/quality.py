@@ -96,6 +96,9 @@ def _typed_long(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(cells).alias("_c")).select("_c.*")
 
 
+EXACT_BELOW = 1000
+
+
 def column_info(raw: DataFrame, approximate: bool = False, examples: int = 3) -> DataFrame:
     types = raw.sparkSession.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in raw.schema.fields], "column string, data_type string")
@@ -106,11 +109,18 @@ def column_info(raw: DataFrame, approximate: bool = False, examples: int = 3) ->
                                       for c in raw.columns])
     present = long.where(F.col("text").isNotNull())
     if approximate:
-        distinct = present.groupBy("column").agg(F.approx_count_distinct("text", 0.01).alias("approx_distinct"))
-        out = types.join(null_rows, "column").join(distinct, "column", "left").select(
+        estimates = {r["column"]: r["approx_distinct"] for r in present.groupBy("column").agg(
+            F.approx_count_distinct("text", 0.01).alias("approx_distinct")).collect()}
+        # A sketch can be off by one for small counts; columns estimated below EXACT_BELOW distinct
+        # values are recounted exactly, which is cheap because they have few values.
+        small = [c for c, n in estimates.items() if n < EXACT_BELOW]
+        if small:
+            exact = raw.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
+            estimates.update({c: exact[c] for c in small})
+        counts = raw.sparkSession.createDataFrame(list(estimates.items()), "column string, approx_distinct bigint")
+        return types.join(null_rows, "column").join(counts, "column", "left").select(
             "column", "data_type", "null_count", "null_pct",
             F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"))
-        return out
     values = present.groupBy("column", "text", "number").agg(F.count(F.lit(1)).alias("n"))
     distinct = values.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_count"))
     first = top_k(values, ["column"], [F.col("number").asc_nulls_last(), F.col("text").asc()], examples,

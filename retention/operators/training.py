@@ -214,19 +214,46 @@ def importances(model, features: list[str] = MODEL_FEATURES) -> list[tuple[str,
     return [(f, float(v) / total) for f, v in zip(features, vals)]
 
 
+def in_parallel(tasks, threads: int = 8):
+    """Run independent Spark jobs from several threads so their tasks overlap (like CrossValidator's
+    ``parallelism``); results come back in task order."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
+@dataclass
+class Fold:
+    index: int
+    customers: int
+    train: DataFrame
+    test: DataFrame
+
+
+def prepared_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> list[Fold]:
+    """Stratified folds, each with its preparation fitted on the other folds only (cached, reusable)."""
+    with_folds = stratified_folds(df, folds, seed).cache()
+
+    def one(k: int) -> Fold:
+        fit_part, held = with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
+        prep = fit_cleaning(fit_part)
+        train = assemble(prep.transform(fit_part)).cache()
+        test = assemble(prep.transform(held)).cache()
+        return Fold(k, test.count(), train, test)
+
+    return in_parallel([lambda k=k: one(k) for k in range(folds)])
+
+
+def fold_aucs(folds: list[Fold], kind: str, seed: int = 42, **params) -> list[tuple[int, int, float]]:
+    def one(f: Fold):
+        model = fit_model(kind, f.train, seed, **params)
+        return (f.index, f.customers, test_auc(probability(model, f.test)))
+    return in_parallel([lambda f=f: one(f) for f in folds])
+
+
 def cross_validated_auc(df: DataFrame, kind: str = "logistic", folds: int = 5, seed: int = 42, **params):
     """AUC per stratified fold with preparation fitted inside each fold. Returns [(fold, customers, auc)]."""
-    with_folds = stratified_folds(df, folds, seed).cache()
-    out = []
-    for k in range(folds):
-        train = with_folds.where(F.col("fold") != k)
-        test = with_folds.where(F.col("fold") == k)
-        prep = fit_cleaning(train)
-        model = fit_model(kind, assemble(prep.transform(train)), seed, **params)
-        scored = probability(model, assemble(prep.transform(test)))
-        out.append((k, test.count(), test_auc(scored)))
-    with_folds.unpersist()
-    return out
+    return fold_aucs(prepared_folds(df, folds, seed), kind, seed, **params)
 
 
 # --- bundle -----------------------------------------------------------------

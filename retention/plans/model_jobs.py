@@ -139,21 +139,18 @@ def calibrate_model(spark: SparkSession, root: str, kind: str = "logistic") -> D
     return raw.join(calibrated.select("CustomerId", mean.alias("calibrated_probability")), "CustomerId")
 
 
-# Small tuning grids: the full grids of the tuning job are too costly for routine training.
+# Small tuning grids for routine training; the full grids are far costlier.
 TRAIN_GRIDS = {"forest": [{"num_trees": 100, "max_depth": 10}, {"num_trees": 100, "max_depth": 20}],
-               "boosted": [{"num_trees": 100, "max_depth": 3}, {"num_trees": 100, "max_depth": 6}]}
+               "boosted": [{"num_trees": 50, "max_depth": 3}, {"num_trees": 100, "max_depth": 3}]}
 
 
-def _tuned(train: DataFrame, kind: str) -> dict:
+def _tuned(tuning_folds, kind: str) -> dict:
     if kind not in TRAIN_GRIDS:
         return {}
-    best = None
-    for params in TRAIN_GRIDS[kind]:
-        aucs = [a for _, _, a in tr.cross_validated_auc(train, kind, 3, 42, **params)]
-        score = sum(aucs) / len(aucs)
-        if best is None or score > best[0]:
-            best = (score, params)
-    return best[1]
+    grid = TRAIN_GRIDS[kind]
+    scores = tr.in_parallel([lambda p=p: tr.fold_aucs(tuning_folds, kind, 42, **p) for p in grid], threads=2)
+    means = [sum(a for _, _, a in s) / len(s) for s in scores]
+    return grid[max(range(len(grid)), key=lambda i: (means[i], -i))]
 
 
 def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
@@ -161,19 +158,26 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
     (by test AUC) as a scoring bundle, with curves and a calibrated variant beside it."""
     train, test, prep = _split_prepared(spark, root)
     target = bundle or state_path(spark, "bundle")
-    rows, fitted = [], {}
-    for kind in MODEL_KINDS:
-        params = _tuned(train, kind)
-        model = tr.fit_model(kind, tr.assemble(prep.transform(train)), **params)
-        scored = tr.probability(model, tr.assemble(prep.transform(test))).select(
+    tuning_folds = tr.prepared_folds(train, 3, 42)
+    cv_folds = tr.prepared_folds(train, 5, 42)
+    train_ready = tr.assemble(prep.transform(train)).cache()
+    test_ready = tr.assemble(prep.transform(test)).cache()
+
+    def evaluate(kind: str):
+        params = _tuned(tuning_folds, kind)
+        model = tr.fit_model(kind, train_ready, **params)
+        scored = tr.probability(model, test_ready).select(
             "CustomerId", "Exited", F.col("probability").alias("churn_probability")).cache()
         m = binary_metrics(scored).first()
         auc = auc_by(scored).first()["auc"]
-        cv = [a for _, _, a in tr.cross_validated_auc(train, kind, 5, 42, **params)]
+        cv = [a for _, _, a in tr.fold_aucs(cv_folds, kind, 42, **params)]
         mean = sum(cv) / len(cv)
         std = (sum((a - mean) ** 2 for a in cv) / len(cv)) ** 0.5
-        rows.append([kind, m["accuracy"], m["precision"], m["recall"], m["f1"], auc, mean, std])
-        fitted[kind] = (model, scored)
+        return [kind, m["accuracy"], m["precision"], m["recall"], m["f1"], auc, mean, std], model, scored
+
+    results = tr.in_parallel([lambda k=k: evaluate(k) for k in MODEL_KINDS], threads=3)
+    rows = [r[0] for r in results]
+    fitted = {r[0][0]: (r[1], r[2]) for r in results}
     best = max(range(len(rows)), key=lambda i: (rows[i][5] if rows[i][5] is not None else -1, -i))
     for i, r in enumerate(rows):
         r.append(i == best)
@@ -189,9 +193,29 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
         [tuple(r) for r in rows], "model string, accuracy double, precision double, recall double, f1 double, "
                                   "auc double, cv_auc_mean double, cv_auc_std double, best boolean")
     report.coalesce(1).write.mode("overwrite").json(f"{target}_evaluation")
+    _calibrated_variant(spark, train, test, kind, fitted[kind][0], prep, target)
     return report
 
 
+def _calibrated_variant(spark, train, test, kind, model, prep, target) -> None:
+    """Platt-calibrated probabilities of the chosen model on the test part, saved beside the bundle."""
+    maps = _platt(train, kind)
+    raw = tr.probability(model, tr.assemble(prep.transform(test))).select(
+        "CustomerId", "Exited", F.col("probability").alias("raw_probability"))
+    cal = None
+    for i, (p_k, m_k, a, b) in enumerate(maps):
+        s = tr.probability(m_k, tr.assemble(p_k.transform(test))).select(
+            "CustomerId", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("probability") + F.lit(b))))).alias(
+                f"_c{i}"))
+        cal = s if cal is None else cal.join(s, "CustomerId")
+    mean = sum((F.col(c) for c in cal.columns if c.startswith("_c")), F.lit(0.0)) / F.lit(float(len(maps)))
+    raw.join(cal.select("CustomerId", mean.alias("calibrated_probability")), "CustomerId").write.mode(
+        "overwrite").parquet(f"{target}_calibrated")
+    spark.createDataFrame([(i, a, b) for i, (_, _, a, b) in enumerate(maps)],
+                          "fold int, slope double, intercept double").write.mode("overwrite").parquet(
+        f"{target}_calibration_maps")
+
+
 def _bundle(spark, root, bundle):
     path = bundle or state_path(spark, "bundle")
     try:

@@ -80,3 +80,13 @@ def test_profiles_run(spark, odd_root):
                 cr.check_processed, cr.approx_numeric_summary, cr.key_insights, cr.crosstab, cr.rate_pivot,
                 cr.outlier_report):
         assert job(spark, odd_root).count() > 0
+
+
+def test_approx_distinct_exact_when_small(spark, sf01):
+    exact = {r.column: r.distinct_count for r in cr.column_info(spark, sf01).collect()}
+    approx = {r.column: r.approx_distinct for r in cr.approx_column_info(spark, sf01).collect()}
+    for c, n in exact.items():
+        if n < 100:
+            assert approx[c] == n
+        else:
+            assert abs(approx[c] - n) <= 0.05 * n
