@@ -182,7 +182,7 @@ def fit_model(kind: str, prepared: DataFrame, seed: int = 42, **params):
         data = with_balanced_weight(prepared)
         n = data.count()
         est = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_w", regParam=1.0 / n,
-                                 elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10)
+                                 elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-9)
     elif kind == "forest":
         data = with_balanced_weight(prepared)
         est = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="_w", seed=seed,
