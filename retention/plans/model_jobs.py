@@ -116,8 +116,9 @@ def _platt(train: DataFrame, kind: str, folds: int = 3, seed: int = 42, **params
         fit_part, cal_part = with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
         prep = tr.fit_cleaning(fit_part)
         model = tr.fit_model(kind, tr.assemble(prep.transform(fit_part)), seed, **params)
-        raw = tr.probability(model, tr.assemble(prep.transform(cal_part))).select("probability", "label")
-        one = VectorAssembler(inputCols=["probability"], outputCol="_s").transform(raw)
+        raw = tr.probability(model, tr.assemble(prep.transform(cal_part))).select(
+            F.col("probability").alias("_p"), "label")
+        one = VectorAssembler(inputCols=["_p"], outputCol="_s").transform(raw)
         sigmoid = LogisticRegression(featuresCol="_s", labelCol="label", regParam=0.0, maxIter=200).fit(one)
         maps.append((prep, model, float(sigmoid.coefficients[0]), float(sigmoid.intercept)))
     return maps

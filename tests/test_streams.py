@@ -62,3 +62,33 @@ def test_latency_stream_close_to_exact(spark, sf001):
         spark.read.parquet(f"{sf001}/request_log.parquet").dropDuplicates(["request_id"])).collect()}
     assert got.keys() == want.keys()
     assert all(got[k].requests == want[k].requests for k in want)
+
+
+def test_upload_stream_equals_batch(spark, sf001, tmp_path):
+    import pyarrow as pa
+
+    from retention.operators import training as tr
+    from retention.operators import uploads as up
+    from retention.plans.model_jobs import scored_uploads
+    from retention.sources import customers as cs
+    from retention.streaming.uploads import score_upload_stream
+
+    people = tr.labelled_customers(cs.customers(spark, sf001))
+    prep = tr.fit_cleaning(people)
+    model = tr.fit_model("logistic", tr.assemble(prep.transform(people)))
+    src_table = pq.read_table(f"{sf001}/upload_lines.parquet")
+    # Reverse the line order so data lines arrive before their header, then split into files.
+    order = sorted(range(src_table.num_rows), key=lambda i: (-src_table["line_no"][i].as_py(), i))
+    shuffled = src_table.take(pa.array(order))
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    step = -(-shuffled.num_rows // 4)
+    for i in range(4):
+        pq.write_table(shuffled.slice(i * step, step), os.path.join(src, f"part-{i:03d}.parquet"))
+    folder = str(tmp_path / "state")
+    got = score_upload_stream(spark, src, model, prep, "test", folder=folder, max_files=1)
+    lines = spark.read.parquet(f"{sf001}/upload_lines.parquet")
+    want = scored_uploads(up.validated_records(lines), model, prep, "test")
+    same(got, want)
+    again = score_upload_stream(spark, src, model, prep, "test", folder=folder, max_files=1)
+    same(again, want)
