@@ -367,7 +367,8 @@ def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = Non
     people = cs.customers(spark, root)
     prepared = prep.transform(people)
     rows = sample_n(prepared, sample, seed)
-    bg_rows = [r.asDict() for r in sample_n(prepared, background, seed + 1).collect()]
+    # The background is drawn with the same seed (the first ``background`` customers of the same order).
+    bg_rows = [r.asDict() for r in sample_n(prepared, background, seed).collect()]
 
     def score_fn(df):
         return tr.probability(model, tr.assemble(df)).withColumn("_score", F.col("probability"))
