@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retention.operators import explore as ex
 from retention.operators import quality as qa
 from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
+from retention.sources.tables import CUSTOMER_SCHEMA
 
 
 def _customers(spark, root, tidy=True, labelled=False):
@@ -130,8 +132,12 @@ def check_processed(spark: SparkSession, root: str) -> DataFrame:
 def ingest_customers(spark: SparkSession, root: str, stage: str | None = None) -> DataFrame:
     """Run the load checks; write the interim stage (and its null counts) only when no error check fails."""
     utc(spark)
-    raw = spark.read.schema(cs.CUSTOMER_SCHEMA).parquet(cs.table_path(root, "bank_customers")) if not qa.schema_issues(
-        cs.raw_customers(spark, root)) else cs.raw_customers(spark, root)
+    raw = cs.raw_customers(spark, root)
+    if not qa.schema_issues(raw):
+        # Every declared column is present with a compatible type: hold it to the declared type; extra
+        # columns follow unchanged.
+        declared = {f.name: f.dataType for f in CUSTOMER_SCHEMA.fields}
+        raw = raw.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in raw.columns])
     checks = qa.ingest_checks(raw).cache()
     failed = checks.where("severity = 'error' AND NOT passed").count()
     target = stage or state_path(spark, "stages", "interim_customers")

@@ -14,7 +14,7 @@ from retention.operators import training as tr
 from retention.operators import uploads as up
 from retention.operators.evaluation import auc_by, binary_metrics
 from retention.operators.explore import outlier_report
-from retention.operators.scoring_reports import append_new_rows
+from retention.operators.scoring_reports import append_new_rows, export_scores
 from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
@@ -287,12 +287,9 @@ def score_uploads(spark: SparkSession, root: str, bundle: str | None = None, out
     records.where("NOT valid").select("upload_id", "line_no", "reasons").write.mode("overwrite").parquet(
         f"{target}/quarantine")
     valid = records.where("valid").join(result.where("status = 'valid'"), ["upload_id", "line_no"])
-    valid.select("upload_id", "line_no", *up.SCORING_FIELDS,
-                 F.when(F.col("HasCrCard") == 1, "Yes").otherwise("No").alias("HasCrCard_text"),
-                 F.when(F.col("IsActiveMember") == 1, "Yes").otherwise("No").alias("IsActiveMember_text"),
-                 F.format_number(F.col("churn_probability") * 100, 1).alias("churn_probability_pct"),
-                 F.when(F.col("churn_prediction"), "Churn").otherwise("Stay").alias("prediction"),
-                 "risk_level", "confidence").write.mode("overwrite").option("header", True).csv(f"{target}/export")
+    # The export keeps one folder per upload, each line keyed by its line number.
+    export_scores(valid, "line_no", ("upload_id",)).write.mode("overwrite").option(
+        "header", True).partitionBy("upload_id").csv(f"{target}/export")
     return result
 
 

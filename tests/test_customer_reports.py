@@ -90,3 +90,56 @@ def test_approx_distinct_exact_when_small(spark, sf01):
             assert approx[c] == n
         else:
             assert abs(approx[c] - n) <= 0.05 * n
+
+
+def _expected_checks(pdf):
+    ids = pdf["CustomerId"]
+    groups = ids.nunique(dropna=True) + (1 if ids.isna().any() else 0)
+    exited = pdf["Exited"].dropna()
+    churn = exited.mean() if len(exited) else float("nan")
+    return {
+        "missing_columns": 0,
+        "duplicate_customer_id": len(pdf) - groups,
+        "empty_table": int(len(pdf) == 0),
+        "credit_score_range": int(((pdf.CreditScore < 300) | (pdf.CreditScore > 900)).sum()),
+        "age_range": int(((pdf.Age < 18) | (pdf.Age > 100)).sum()),
+        "unknown_geography": int((pdf.Geography.notna() & ~pdf.Geography.isin(["France", "Germany", "Spain"])).sum()),
+        "unknown_gender": int((pdf.Gender.notna() & ~pdf.Gender.isin(["Male", "Female"])).sum()),
+        "too_many_rows": int(len(pdf) > 50000),
+        "negative_balance": int((pdf.Balance < 0).sum()),
+        "churn_rate": int(churn < 0.05 or churn > 0.5),
+    }
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_ingest_checks_and_gate(spark, request, tmp_path, which):
+    import os
+
+    import pandas as pd
+    root = request.getfixturevalue(which)
+    pdf = pd.read_parquet(os.path.join(root, "bank_customers.parquet"))
+    stage = str(tmp_path / "interim")
+    got = {r.check: (r.severity, r.failed_rows, r.passed) for r in cr.ingest_customers(spark, root, stage).collect()}
+    expected = _expected_checks(pdf)
+    assert {k: v[1] for k, v in got.items()} == expected
+    assert all(v[2] == (v[1] == 0) for v in got.values())
+    errors = sum(got[k][1] for k in got if got[k][0] == "error")
+    assert os.path.isdir(stage) == (errors == 0)
+    if errors == 0:
+        assert spark.read.parquet(stage).count() == len(pdf)
+        assert spark.read.parquet(stage + "_null_counts").count() == len(pdf.columns)
+
+
+def test_ingest_writes_stage_for_clean_export(spark, tmp_path):
+    import os
+
+    from retention.sources.tables import CUSTOMER_SCHEMA
+    # Made-up clean export: two customers that pass every error check.
+    rows = [(1, 101, "A", 600, "France", "Male", 40, 3, 0.0, 2, 1, 0, 5e4, 1),
+            (2, 102, "B", 700, "Spain", "Female", 30, 5, 1e4, 1, 0, 1, 6e4, 0)]
+    root = str(tmp_path / "export")
+    spark.createDataFrame(rows, CUSTOMER_SCHEMA).write.parquet(os.path.join(root, "bank_customers.parquet"))
+    stage = str(tmp_path / "interim")
+    checks = {r.check: r.failed_rows for r in cr.ingest_customers(spark, root, stage).collect()}
+    assert checks["churn_rate"] == 0 and sum(checks.values()) == 0
+    assert spark.read.parquet(stage).count() == 2

@@ -36,3 +36,24 @@ def test_identifiers_encoding_selection_paging(spark):
     first = [r.CustomerId for r in page(df, "p", ascending=False, number=1, size=2).collect()]
     second = [r.CustomerId for r in page(df, "p", ascending=False, number=2, size=2).collect()]
     assert first == [10, 12] and second == [11]
+
+
+def test_filter_and_export_scores(spark, tmp_path):
+    from retention.operators.scoring_reports import EXPORT_HEADERS, export_scores, filter_scores, write_report
+    rows = [(1, 600, "France", "Male", 40, 3, 0.0, 2, 1, 0, 5e4, 0.91, True, "High", 0.82),
+            (2, 700, "Spain", "Female", 30, 5, 1e4, 1, 0, 1, 6e4, 0.20, False, " low ", 0.60),
+            (3, 650, "Germany", "Male", 50, 1, 2e4, 1, None, 1, 7e4, 0.75, True, "high", 0.50)]
+    df = spark.createDataFrame(rows, "CustomerId long, CreditScore long, Geography string, Gender string, Age long, "
+                                     "Tenure long, Balance double, NumOfProducts long, HasCrCard long, "
+                                     "IsActiveMember long, EstimatedSalary double, churn_probability double, "
+                                     "churn_prediction boolean, risk_level string, confidence double")
+    assert sorted(r.CustomerId for r in filter_scores(df, risk="HIGH").collect()) == [1, 3]
+    assert [r.CustomerId for r in filter_scores(df, decision="stay").collect()] == [2]
+    assert [r.CustomerId for r in filter_scores(df, risk="low", decision="Stay").collect()] == [2]
+    assert filter_scores(df).count() == 3
+    out = export_scores(df)
+    assert out.columns == EXPORT_HEADERS
+    got = {r["Customer ID"]: (r["Credit Card"], r["Active Member"], r["Churn Prediction"]) for r in out.collect()}
+    assert got == {1: ("Yes", "No", "Churn"), 2: ("No", "Yes", "Stay"), 3: ("No", "Yes", "Churn")}
+    target = write_report(out, str(tmp_path / "report"))
+    assert spark.read.json(target).count() == 3
