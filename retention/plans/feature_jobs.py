@@ -101,12 +101,14 @@ def engineer_features(spark: SparkSession, root: str, stage: str | None = None,
     """Build the full feature set, rank features by blended importance, and write all features and the
     top ``top`` (with ids and label) as two stages. Returns the ranking."""
     base, wide, numeric = _engineered(spark, root)
-    complete = se.complete_cases(wide, numeric)
-    ranking = se.blended_importance(complete, numeric).cache()
-    keep = [r["feature"] for r in ranking.where(F.col("rank") <= top).select("feature").collect()]
     target = stage or state_path(spark, "stages", "features")
+    # The full feature table is built once and written; ranking and selection read the stored stage, so
+    # neither recomputes the engineering plan.
     wide.write.mode("overwrite").parquet(target + "_all")
-    wide.select("CustomerId", *keep, "Exited").write.mode("overwrite").parquet(target + "_selected")
+    stored = spark.read.parquet(target + "_all")
+    ranking = se.blended_importance(se.complete_cases(stored, numeric), numeric).cache()
+    keep = [r["feature"] for r in ranking.where(F.col("rank") <= top).select("feature").collect()]
+    stored.select("CustomerId", *keep, "Exited").write.mode("overwrite").parquet(target + "_selected")
     return ranking
 
 

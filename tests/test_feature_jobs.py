@@ -116,3 +116,14 @@ def test_other_feature_jobs_run(spark, odd_root):
     for job in (fj.behaviour_features, fj.polynomial_interactions, fj.zscore_log_features, fj.select_k_best,
                 fj.segment_mix, fj.relative_means, fj.segment_actions, fj.dependence, fj.feature_summary):
         assert job(spark, odd_root).count() > 0
+
+
+def test_engineer_features_writes_stages(spark, sf001, tmp_path):
+    stage = str(tmp_path / "features")
+    ranking = {r.feature: r["rank"] for r in fj.engineer_features(spark, sf001, stage, top=5).collect()}
+    stored = spark.read.parquet(stage + "_all")
+    selected = spark.read.parquet(stage + "_selected")
+    chosen = [f for f, r in sorted(ranking.items(), key=lambda kv: kv[1]) if r <= 5]
+    assert selected.columns == ["CustomerId", *chosen, "Exited"]
+    assert stored.count() == selected.count() == fj._customers(spark, sf001).count()
+    assert sorted(ranking.values()) == list(range(1, len(ranking) + 1))
