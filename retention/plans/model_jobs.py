@@ -154,6 +154,56 @@ def _tuned(tuning_folds, kind: str) -> dict:
     return grid[max(range(len(grid)), key=lambda i: (means[i], -i))]
 
 
+# Full tuning grids, in grid order. A depth of None means unlimited.
+FOREST_GRID = {"num_trees": [100, 200, 300], "max_depth": [10, 20, None], "min_split": [2, 5, 10],
+               "min_leaf": [1, 2, 4]}
+BOOSTED_GRID = {"num_trees": [100, 200, 300], "max_depth": [3, 6, 9], "learning_rate": [0.01, 0.1, 0.2],
+                "row_sample": [0.8, 0.9, 1.0], "column_sample": [0.8, 0.9, 1.0]}
+UNLIMITED_DEPTH = 30  # the deepest tree Spark grows
+TUNE_COLUMNS = ["num_trees", "max_depth", "min_split", "min_leaf", "learning_rate", "row_sample", "column_sample"]
+
+
+def grid_settings(grid: dict) -> list[dict]:
+    """Every combination of a grid, the last key varying fastest."""
+    import itertools
+    keys = list(grid)
+    return [dict(zip(keys, values)) for values in itertools.product(*(grid[k] for k in keys))]
+
+
+def _fit_params(kind: str, setting: dict) -> tuple:
+    """Spark parameters of a setting. Forest ``min_split`` has no Spark counterpart, so settings that differ
+    only there share one fit."""
+    params = {k: v for k, v in setting.items() if not (kind == "forest" and k == "min_split")}
+    if "max_depth" in params and params["max_depth"] is None:
+        params["max_depth"] = UNLIMITED_DEPTH
+    return tuple(sorted(params.items()))
+
+
+def tune_models(spark: SparkSession, root: str, grids: dict | None = None, folds: int = 3, seed: int = 42,
+                threads: int = 4) -> DataFrame:
+    """Grid-search forest and boosted-tree settings by mean ROC AUC over stratified folds of the training
+    part, each fold prepared on its other folds; ``best`` marks the highest mean per model (first in grid
+    order on ties). Fits of different settings run side by side from ``threads`` threads."""
+    grids = grids or {"forest": FOREST_GRID, "boosted": BOOSTED_GRID}
+    train, _, _ = _split_prepared(spark, root, seed)
+    tuning = tr.prepared_folds(train, folds, seed)
+    rows = []
+    for kind, grid in grids.items():
+        settings = grid_settings(grid)
+        fits = list(dict.fromkeys(_fit_params(kind, st) for st in settings))
+        scores = tr.in_parallel([lambda p=p: tr.fold_aucs(tuning, kind, seed, **dict(p)) for p in fits], threads)
+        mean_auc = {p: sum(a for _, _, a in sc) / len(sc) for p, sc in zip(fits, scores)}
+        aucs = [mean_auc[_fit_params(kind, st)] for st in settings]
+        best = max(range(len(settings)), key=lambda i: (aucs[i], -i))
+        for i, (st, auc) in enumerate(zip(settings, aucs)):
+            values = [st.get(c) for c in TUNE_COLUMNS]
+            values = [None if v is None else (int(v) if j < 4 else float(v)) for j, v in enumerate(values)]
+            rows.append((kind, *values, float(auc), i == best))
+    schema = ("model string, num_trees int, max_depth int, min_split int, min_leaf int, learning_rate double, "
+              "row_sample double, column_sample double, cv_auc double, best boolean")
+    return spark.createDataFrame(rows, schema)
+
+
 def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
     """Fit logistic, forest and boosted models on a stratified split, compare them, and save the best
     (by test AUC) as a scoring bundle, with curves and a calibrated variant beside it."""

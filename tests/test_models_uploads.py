@@ -84,3 +84,29 @@ def test_clean_customers_gate(spark, odd_root):
                           "NumOfProducts_scaled", "EstimatedSalary_scaled", "Geography_Germany", "Geography_Spain",
                           "Gender_Male", "HasCrCard", "IsActiveMember", "Exited"]
     assert df.dropna().count() == df.count() == df.select("CustomerId").distinct().count()
+
+
+def test_tune_models_small_grid(spark, sf001):
+    from retention.operators import training as tr
+    grids = {"forest": {"num_trees": [5], "max_depth": [3, None], "min_split": [2, 5], "min_leaf": [1]},
+             "boosted": {"num_trees": [3], "max_depth": [2], "learning_rate": [0.1], "row_sample": [0.8, 1.0],
+                         "column_sample": [1.0]}}
+    rows = mj.tune_models(spark, sf001, grids).collect()
+    assert len(rows) == 6
+    for kind in ("forest", "boosted"):
+        mine = [r for r in rows if r.model == kind]
+        assert sum(r.best for r in mine) == 1
+        top = max(r.cv_auc for r in mine)
+        assert next(r for r in mine if r.best).cv_auc == top
+        assert next(r for r in mine if r.cv_auc == top).best
+        assert all(0.0 <= r.cv_auc <= 1.0 for r in mine)
+    forest = [r for r in rows if r.model == "forest"]
+    # Settings differing only in the minimum split share one fit.
+    assert forest[0].cv_auc == forest[1].cv_auc and forest[2].cv_auc == forest[3].cv_auc
+    assert [r.max_depth for r in forest] == [3, 3, None, None] and forest[0].learning_rate is None
+    # A setting re-scored directly gives the same mean fold AUC.
+    train, _, _ = mj._split_prepared(spark, sf001, 42)
+    direct = tr.fold_aucs(tr.prepared_folds(train, 3, 42), "boosted", 42, num_trees=3, max_depth=2,
+                          learning_rate=0.1, row_sample=1.0, column_sample=1.0)
+    boosted = [r for r in rows if r.model == "boosted"]
+    assert math.isclose(boosted[1].cv_auc, sum(a for _, _, a in direct) / 3, rel_tol=1e-12)
