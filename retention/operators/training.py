@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -176,8 +177,42 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     return out.withColumn("label", F.col("Exited").cast("double")) if "Exited" in df.columns else out
 
 
+_FIT_GATE: dict = {}
+
+
+def _megabytes(text: str) -> int:
+    """A JVM memory setting such as ``4g`` or ``512m`` in megabytes."""
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1 << 20)
+
+
+def _fit_budget(spark) -> tuple[threading.BoundedSemaphore, int]:
+    """How many fits may run side by side in this session, and the tree-statistics memory (MB) each task of
+    a tree fit may use. Both follow the heap of the JVM that runs the tasks, so parallel fits cannot exhaust
+    it; a large executor gets 8 concurrent fits and Spark's default 256 MB."""
+    key = id(spark.sparkContext)
+    if key not in _FIT_GATE:
+        conf = spark.sparkContext.getConf()
+        heap_mb = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20))
+        if not conf.get("spark.master", "").startswith("local"):
+            heap_mb = _megabytes(conf.get("spark.executor.memory", "1g"))
+        cores = max(1, spark.sparkContext.defaultParallelism if conf.get("spark.master", "").startswith("local")
+                    else int(conf.get("spark.executor.cores", "1")))
+        slots = max(1, min(8, heap_mb // 2048))
+        tree_mb = max(16, min(256, heap_mb // (4 * cores * slots)))
+        _FIT_GATE[key] = (threading.BoundedSemaphore(slots), tree_mb)
+    return _FIT_GATE[key]
+
+
 def fit_model(kind: str, prepared: DataFrame, seed: int = 42, **params):
     """Fit 'logistic', 'forest' or 'boosted' on an assembled, prepared table."""
+    gate, tree_mb = _fit_budget(prepared.sparkSession)
+    with gate:
+        return _fit(kind, prepared, seed, tree_mb, **params)
+
+
+def _fit(kind: str, prepared: DataFrame, seed: int, tree_mb: int, **params):
     if kind == "logistic":
         data = with_balanced_weight(prepared)
         n = data.count()
@@ -187,14 +222,14 @@ def fit_model(kind: str, prepared: DataFrame, seed: int = 42, **params):
         data = with_balanced_weight(prepared)
         est = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="_w", seed=seed,
                                      numTrees=params.get("num_trees", 100), maxDepth=params.get("max_depth", 10),
-                                     minInstancesPerNode=params.get("min_leaf", 1))
+                                     minInstancesPerNode=params.get("min_leaf", 1), maxMemoryInMB=tree_mb)
     elif kind == "boosted":
         data = with_positive_weight(prepared)
         est = GBTClassifier(featuresCol="features", labelCol="label", weightCol="_w", seed=seed,
                             maxIter=params.get("num_trees", 100), maxDepth=params.get("max_depth", 6),
                             stepSize=params.get("learning_rate", 0.1),
                             subsamplingRate=params.get("row_sample", 1.0),
-                            featureSubsetStrategy=str(params.get("column_sample", "all")))
+                            featureSubsetStrategy=str(params.get("column_sample", "all")), maxMemoryInMB=tree_mb)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return est.fit(data)
