@@ -199,7 +199,7 @@ def _fit_budget(spark) -> tuple[threading.BoundedSemaphore, int]:
             heap_mb = _megabytes(conf.get("spark.executor.memory", "1g"))
         cores = max(1, spark.sparkContext.defaultParallelism if conf.get("spark.master", "").startswith("local")
                     else int(conf.get("spark.executor.cores", "1")))
-        slots = max(1, min(8, heap_mb // 2048))
+        slots = max(1, min(8, heap_mb // 512))
         tree_mb = max(16, min(256, heap_mb // (4 * cores * slots)))
         _FIT_GATE[key] = (threading.BoundedSemaphore(slots), tree_mb)
     return _FIT_GATE[key]

@@ -110,3 +110,38 @@ def test_tune_models_small_grid(spark, sf001):
                           learning_rate=0.1, row_sample=1.0, column_sample=1.0)
     boosted = [r for r in rows if r.model == "boosted"]
     assert math.isclose(boosted[1].cv_auc, sum(a for _, _, a in direct) / 3, rel_tol=1e-12)
+
+
+def _silhouette(z, seg):
+    import numpy as np
+    d = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+    out = []
+    for i in range(len(z)):
+        own = seg == seg[i]
+        if own.sum() <= 1:
+            out.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, seg == t].mean() for t in set(seg) if t != seg[i])
+        out.append((b - a) / max(a, b))
+    return float(np.mean(out))
+
+
+def test_k_sweep_laws_and_brute_force(spark, sf001):
+    import numpy as np
+
+    from retention.operators import segments as sg
+    points = mj._points(spark, sf001)
+    rows, best, models = mj._sweep(points, range(2, 5))
+    assert [r[0] for r in rows] == [2, 3, 4]
+    assert best == max(rows, key=lambda r: (r[2], -r[0]))[0]
+    for k, inertia, sil in rows:
+        model, labelled = models[k]
+        pdf = labelled.select(*sg.SEGMENT_COLUMNS, "segment").toPandas()
+        z, seg = pdf[sg.SEGMENT_COLUMNS].to_numpy(dtype=float), pdf["segment"].to_numpy()
+        centers = np.array(model.clusterCenters())
+        assert len(set(seg)) == k
+        dist2 = ((z[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+        assert (dist2[np.arange(len(z)), seg] <= dist2.min(axis=1) + 1e-9).all()
+        assert inertia >= 0 and math.isclose(inertia, float(dist2[np.arange(len(z)), seg].sum()), rel_tol=1e-6)
+        assert -1 <= sil <= 1 and math.isclose(sil, _silhouette(z, seg), rel_tol=1e-9, abs_tol=1e-12)
