@@ -352,14 +352,17 @@ def _points(spark, root):
     return points.cache()
 
 
-def _sweep(points: DataFrame, ks, starts: int = 10):
-    rows, models = [], {}
-    for k in ks:
+def _sweep(points: DataFrame, ks, starts: int = 10, threads: int = 3):
+    """k-means and the exact silhouette for each k; the values of k are independent and run side by side."""
+    def one(k: int):
         model, cost, data = sg.kmeans_best_of(points, sg.SEGMENT_COLUMNS, k, starts)
         labelled = model.transform(data).withColumnRenamed("_cluster", "segment")
         sil = sg.silhouette(labelled, sg.SEGMENT_COLUMNS).where("segment = -1").first()["silhouette"]
-        rows.append((k, float(cost), float(sil)))
-        models[k] = (model, labelled)
+        return (k, float(cost), float(sil)), (model, labelled)
+
+    results = tr.in_parallel([lambda k=k: one(k) for k in ks], threads)
+    rows = [r for r, _ in results]
+    models = {r[0]: m for r, m in results}
     best = max(rows, key=lambda r: (r[2], -r[0]))[0]
     return rows, best, models
 
