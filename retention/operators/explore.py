@@ -166,31 +166,30 @@ def box_stats(customers: DataFrame, columns: list[str] = BOX_COLUMNS) -> DataFra
 
 
 def correlation_matrix(customers: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair on pairwise-complete rows, in one aggregate.
-
-    Built from the stable co-moment aggregates (covar_samp, stddev_samp) rather
-    than raw power sums, and null (not an error) for constant columns."""
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [F.count(x).alias(f"n_{tag}"), F.covar_samp(x, y).alias(f"cv_{tag}"),
-                     F.stddev_samp(x).alias(f"sa_{tag}"), F.stddev_samp(y).alias(f"sb_{tag}")]
-            pairs.append((a, b, tag))
-    wide = customers.agg(*aggs)
-    cells = []
-    for a, b, tag in pairs:
-        n, cv, sa, sb = (F.col(f"{p}_{tag}") for p in ("n", "cv", "sa", "sb"))
-        usable = (n >= 2) & (sa > 0) & (sb > 0)
-        corr = F.when(usable, F.lit(1.0) if a == b else F.try_divide(cv, sa * sb))
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), corr.alias("correlation"),
-                              n.alias("n")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), corr.alias("correlation"),
-                                  n.alias("n")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    """Pearson correlation of every ordered pair on pairwise-complete rows.
+
+    Each row becomes one (pair, x, y) row per unordered pair, grouped by pair
+    with the stable co-moment aggregates (covar_samp, stddev_samp) rather than
+    raw power sums. The grouping has one key per pair, so partial aggregation
+    leaves a handful of rows per task before the shuffle. Null (not an error)
+    for constant columns; each off-diagonal result is emitted for both orders."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for a, b in pairs])
+    long = customers.select(F.inline(cells)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cv"),
+        F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"))
+    usable = (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0)
+    diagonal = F.col("a") == F.col("b")
+    corr = F.when(usable, F.when(diagonal, F.lit(1.0)).otherwise(F.try_divide(F.col("cv"), F.col("sa") * F.col("sb"))))
+
+    def cell(x: str, y: str) -> Column:
+        return F.struct(F.col(x).alias("column_a"), F.col(y).alias("column_b"), corr.alias("correlation"),
+                        F.col("n").alias("n"))
+
+    both = F.when(diagonal, F.array(cell("a", "b"))).otherwise(F.array(cell("a", "b"), cell("b", "a")))
+    return stats.select(F.inline(both))
 
 
 def label_correlations(customers: DataFrame, features: list[str] = CORRELATION_COLUMNS[:-1],

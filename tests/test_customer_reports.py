@@ -143,3 +143,23 @@ def test_ingest_writes_stage_for_clean_export(spark, tmp_path):
     checks = {r.check: r.failed_rows for r in cr.ingest_customers(spark, root, stage).collect()}
     assert checks["churn_rate"] == 0 and sum(checks.values()) == 0
     assert spark.read.parquet(stage).count() == 2
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_root"])
+def test_correlations_match_pairwise_complete_pandas(spark, request, which):
+    import pandas as pd
+    root = request.getfixturevalue(which)
+    pdf = pd.read_parquet(f"{root}/bank_customers.parquet")
+    pdf = pdf[pdf.CustomerId.notna()].sort_values("RowNumber").groupby("CustomerId").tail(1)
+    cols = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard", "IsActiveMember",
+            "EstimatedSalary", "Exited"]
+    x = pdf[cols].astype(float)
+    expected = x.corr(min_periods=2)
+    for r in cr.correlation_matrix(spark, root).collect():
+        both = x[[r.column_a, r.column_b]].dropna()
+        assert r.n == len(both)
+        e = expected.loc[r.column_a, r.column_b]
+        if r.correlation is None:
+            assert len(both) < 2 or both[r.column_a].std() == 0 or both[r.column_b].std() == 0 or pd.isna(e)
+        else:
+            assert math.isclose(r.correlation, e, rel_tol=1e-9, abs_tol=1e-12)
