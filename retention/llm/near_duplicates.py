@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets are one from the start. The rest meet in signature bands. Before any pair is
 compared, a bound removes hopeless documents: a text whose shingles mostly occur nowhere else can't reach the
-similarity with any other. In each band, members are compared with one centre; only members that stay outside the
-band's main component are then paired with the others, where their counts leave the similarity possible.
+similarity with any other. In each band, members are compared with one centre. Only members that stay outside the band's
+main component are then paired with the others, where what both share with the centre, and what else they share with
+anyone, leaves the similarity possible; a pair that meets in several bands is made in the first.
 """
 
 from __future__ import annotations
@@ -128,29 +129,33 @@ def near_duplicates(
     known = durable(_shared_counts(sets, bucket_count(docs.count())).where(f"100 * shared >= {percent} * size"))
     members = members.join(known, "id")
     centre = members.groupBy("band").agg(F.min(F.struct(F.expr("size - shared").alias("own"), "id")).alias("centre"))
-    spokes = members.join(centre, "band").select(
-        F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")
-    )
-    links = durable(_verified(spokes.where("a > b").distinct(), sets, percent))
-    grouped = components(links)
+    members = members.join(centre.select("band", F.col("centre.id").alias("centre")), "band")
+    spokes = members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    measured = durable(_compared(spokes, sets, percent))
+    grouped = components(measured.where("alike").select("a", "b"))
 
     members = members.join(grouped.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     main = members.groupBy("band", "root").count().groupBy("band").agg(
         F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots")
     )
-    split = durable(members.join(main.where("roots > 1"), "band"))
-    side = [F.col(name).alias(f"a_{name}") for name in ("id", "root", "size", "shared")]
-    others = split.select("band", "id", "root", "size", "shared")
+    split = (
+        members.join(main.where("roots > 1"), "band")
+        .join(measured.select(F.col("a").alias("id"), F.col("b").alias("centre"), "common"), ["id", "centre"], "left")
+        .join(first.select("id", "bands"), "id")
+        .select("band", "id", "root", "size", "bands", F.expr("root = main.root").alias("inside"), F.coalesce("common", "size").alias("central"), "shared")
+        .withColumn("other", F.expr("greatest(shared - central, 0)"))
+    )
+    split = durable(split.drop("shared"))
+    side = split.where("not inside").select("band", *[F.col(name).alias(f"a_{name}") for name in ("id", "root", "size", "bands", "central", "other")])
+    most = "(least(central, a_central) + least(other, a_other))"
     rest = (
-        split.where("root != main.root")
-        .select("band", *side)
-        .join(others, "band")
-        .where("root != a_root")
-        .where(f"100 * least(shared, a_shared) >= {percent} * (size + a_size - least(shared, a_shared))")
-        .select(F.greatest("id", "a_id").alias("a"), F.least("id", "a_id").alias("b"))
-        .distinct()
+        side.join(split, "band")
+        .where(f"root != a_root and 100 * {most} >= {percent} * (size + a_size - {most})")
+        .where("(inside or id < a_id) and array_min(array_intersect(bands, a_bands)) = band")
+        .select(F.col("a_id").alias("a"), F.col("id").alias("b"))
     )
-    grouped = components(grouped.union(_verified(rest, sets, percent)))
+    more = _compared(rest, sets, percent).where("alike").select("a", "b")
+    grouped = components(grouped.union(more))
 
     roots = first.select("same", F.col("id").alias("first")).join(
         grouped.toDF("first", "root"), "first", "left"
@@ -187,19 +192,17 @@ def _shared_counts(sets: DataFrame, buckets: int) -> DataFrame:
     return met.groupBy("id").agg(F.sum("size").alias("size"), F.sum("shared").alias("shared"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` with ``common``, the shingles that their full sets share, and whether they are ``alike``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = np.zeros(batch.num_rows, bool)
+            common, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for row, (a, b) in enumerate(zip(batch.column("a_keys"), batch.column("b_keys"), strict=True)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    both = np.sort(np.concatenate((a, b)), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    alike[row] = 100 * common >= percent * (len(both) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+                both = np.sort(np.concatenate((np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))), kind="stable")
+                common[row], total[row] = (both[1:] == both[:-1]).sum(), len(both)
+            alike = 100 * common >= percent * (total - common)
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(common), pa.array(alike)], ["a", "b", "common", "alike"])
 
     with_sets = pairs.join(sets.toDF("a", "a_keys"), "a").join(sets.toDF("b", "b_keys"), "b")
-    return with_sets.select("a", "b", "a_keys", "b_keys").mapInArrow(compare, "a long, b long")
+    return with_sets.select("a", "b", "a_keys", "b_keys").mapInArrow(compare, "a long, b long, common long, alike boolean")
