@@ -89,7 +89,7 @@ def auc_by(scored: DataFrame, groups: list[str] | None = None, score: str = "chu
     wins = F.col("neg") * (above.cast("double") + F.col("pos") * F.lit(0.5))
     aggs = [F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("_wins")]
     summed = ranked.groupBy(*groups).agg(*aggs) if groups else ranked.agg(*aggs)
-    auc = ratio(F.col("_wins"), F.col("positives") * F.col("negatives"))
+    auc = ratio(F.col("_wins"), F.col("positives").cast("double") * F.col("negatives"))
     return summed.select(*groups, F.col("positives").cast("bigint").alias("positives"),
                          F.col("negatives").cast("bigint").alias("negatives"), auc.alias("auc"))
 

@@ -81,7 +81,9 @@ def categorical_summary(raw: DataFrame, columns: list[str] | None = None, first:
         "column").agg(F.min("value").alias("mode"))
     smallest = top_k(counts, ["column"], [F.col("value").asc()], first, salt_on=F.col("value")).groupBy(
         "column").agg(F.sort_array(F.collect_list("value")).alias("first_values"))
-    return basic.join(mode, "column").join(smallest, "column").select(
+    listed = raw.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    found = listed.join(basic, "column", "left").join(mode, "column", "left").join(smallest, "column", "left")
+    return found.na.fill(0, ["count", "distinct"]).select(
         "column", "count", "distinct", "mode", "mode_count", "first_values")
 
 

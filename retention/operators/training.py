@@ -177,6 +177,13 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     return out.withColumn("label", F.col("Exited").cast("double")) if "Exited" in df.columns else out
 
 
+def compact(df: DataFrame, partition_rows: int = 20_000) -> DataFrame:
+    """Keep a table in memory in as many partitions as its rows need. Tree fits run a stage per level, so hundreds
+    of tiny partitions would cost more than the work itself."""
+    kept = df.cache()
+    return kept.coalesce(max(1, -(-kept.count() // partition_rows)))
+
+
 _FIT_GATE: dict = {}
 
 
@@ -267,7 +274,7 @@ class Fold:
 
 def prepared_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> list[Fold]:
     """Stratified folds, each with its preparation fitted on the other folds only (cached, reusable)."""
-    with_folds = stratified_folds(df, folds, seed).cache()
+    with_folds = compact(stratified_folds(df, folds, seed))
 
     def one(k: int) -> Fold:
         fit_part, held = with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)

@@ -140,7 +140,7 @@ def ingest_customers(spark: SparkSession, root: str, stage: str | None = None) -
         raw = raw.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in raw.columns])
     checks = qa.ingest_checks(raw).cache()
     failed = checks.where("severity = 'error' AND NOT passed").count()
-    target = stage or state_path(spark, "stages", "interim_customers")
+    target = stage or state_path(spark, "stages", "interim_customers", root=root)
     if failed == 0:
         raw.write.mode("overwrite").parquet(target)
         qa.null_counts(raw).write.mode("overwrite").parquet(target + "_null_counts")

@@ -85,14 +85,15 @@ def _engineered(spark, root):
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row per engineered column: its family by name fragment, and its rank by ANOVA F
+    """One row per engineered column: the family of the step that made it, and its rank by ANOVA F
     among all numeric features (top ten flagged), with the column counts before and after."""
     base, wide, numeric = _engineered(spark, root)
     scores = se.anova_scores(se.complete_cases(wide, numeric), numeric)
     new = [c for c in wide.columns if c not in base.columns]
-    names = spark.createDataFrame([(c,) for c in new], "column string")
+    families = fe.engineered_families(base)
+    names = spark.createDataFrame([(c, families[c]) for c in new], "column string, family string")
     return names.join(scores.withColumnRenamed("feature", "column"), "column", "left").select(
-        "column", fe.feature_family(F.col("column")).alias("family"), "f_score",
+        "column", "family", "f_score",
         F.col("rank").alias("rank"), F.coalesce(F.col("rank") <= 10, F.lit(False)).alias("top_ten"),
         F.lit(len(base.columns)).alias("original_columns"), F.lit(len(wide.columns)).alias("engineered_columns"))
 
@@ -101,7 +102,7 @@ def engineer_features(spark: SparkSession, root: str, stage: str | None = None,
     """Build the full feature set, rank features by blended importance, and write all features and the
     top ``top`` (with ids and label) as two stages. Returns the ranking."""
     base, wide, numeric = _engineered(spark, root)
-    target = stage or state_path(spark, "stages", "features")
+    target = stage or state_path(spark, "stages", "features", root=root)
     # The full feature table is built once and written; ranking and selection read the stored stage, so
     # neither recomputes the engineering plan.
     wide.write.mode("overwrite").parquet(target + "_all")
@@ -135,7 +136,7 @@ def local_explanation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_actions(spark: SparkSession, root: str) -> DataFrame:
-    return xp.driver_actions(xp.global_importance(_attributions(spark, root)))
+    return xp.driver_actions(_attributions(spark, root))
 
 
 # --- stand-in segment reports ------------------------------------------------

@@ -33,7 +33,7 @@ def clean_customers(spark: SparkSession, root: str, stage: str | None = None) ->
     """Model-ready customers. Writes the missing-value and outlier reports, the fitted preparation,
     gates the result (no nulls or infinities, minority share >= 0.1) and overwrites the cleaned stage."""
     raw = cs.raw_customers(spark, root)
-    target = stage or state_path(spark, "stages", "cleaned")
+    target = stage or state_path(spark, "stages", "cleaned", root=root)
     qa.missing_report(raw).write.mode("overwrite").parquet(target + "_missing_report")
     df = _labelled(spark, root)
     prep = tr.fit_cleaning(df)
@@ -76,7 +76,7 @@ def cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 4
 
 
 def _split_prepared(spark, root, seed=42):
-    df = tr.stratified_split(_labelled(spark, root), 0.2, seed).cache()
+    df = tr.compact(tr.stratified_split(_labelled(spark, root), 0.2, seed))
     train, test = df.where("part = 'train'"), df.where("part = 'test'")
     prep = tr.fit_cleaning(train)
     return train, test, prep
@@ -110,7 +110,7 @@ def _platt(train: DataFrame, kind: str, folds: int = 3, seed: int = 42, **params
     """Per fold: the model fitted on the other folds and a sigmoid map fitted on this fold's scores."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    with_folds = tr.stratified_folds(train, folds, seed).cache()
+    with_folds = tr.compact(tr.stratified_folds(train, folds, seed))
     maps = []
     for k in range(folds):
         fit_part, cal_part = with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
@@ -208,7 +208,7 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
     """Fit logistic, forest and boosted models on a stratified split, compare them, and save the best
     (by test AUC) as a scoring bundle, with curves and a calibrated variant beside it."""
     train, test, prep = _split_prepared(spark, root)
-    target = bundle or state_path(spark, "bundle")
+    target = bundle or state_path(spark, "bundle", root=root)
     tuning_folds = tr.prepared_folds(train, 3, 42)
     cv_folds = tr.prepared_folds(train, 5, 42)
     train_ready = tr.assemble(prep.transform(train)).cache()
@@ -268,7 +268,7 @@ def _calibrated_variant(spark, train, test, kind, model, prep, target) -> None:
 
 
 def _bundle(spark, root, bundle):
-    path = bundle or state_path(spark, "bundle")
+    path = bundle or state_path(spark, "bundle", root=root)
     try:
         return tr.load_bundle(spark, path)
     except Exception:  # no bundle yet: train one
@@ -329,7 +329,7 @@ def score_uploads(spark: SparkSession, root: str, bundle: str | None = None, out
     lines = logs.upload_lines(spark, root)
     records = up.validated_records(lines).cache()
     result = scored_uploads(records, model, prep, meta["version"]).cache()
-    target = out_root or state_path(spark, "uploads")
+    target = out_root or state_path(spark, "uploads", root=root)
     up.headers(lines).select("upload_id", F.filter(F.array(*[F.when(F.col(f"_pos_{f}") == 0, F.lit(f))
                                                               for f in up.SCORING_FIELDS]),
                                                      lambda x: x.isNotNull()).alias("missing_columns")).write.mode(
@@ -390,7 +390,7 @@ def segment_customers(spark: SparkSession, root: str, max_k: int = 8, out_root:
                        F.lit(0.0)))
         dist = F.when(F.col("segment") == old, d).otherwise(dist)
     out = labelled.select("CustomerId", renumber.alias("segment"), dist.alias("distance"))
-    target = out_root or state_path(spark, "segments")
+    target = out_root or state_path(spark, "segments", root=root)
     spark.createDataFrame([(k, c, s, k == best) for k, c, s in rows],
                           "k int, inertia double, silhouette double, best boolean").write.mode("overwrite").parquet(
         f"{target}/sweep")
@@ -425,14 +425,14 @@ def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = Non
 
     attributions = xp.model_shapley(score_fn, rows, bg_rows, tr.MODEL_FEATURES, permutations=permutations,
                                     seed=seed).cache()
-    target = out_root or state_path(spark, "explanations")
+    target = out_root or state_path(spark, "explanations", root=root)
     attributions.write.mode("overwrite").parquet(f"{target}/attributions")
     importance = xp.global_importance(attributions)
     importance.write.mode("overwrite").parquet(f"{target}/global_importance")
-    xp.driver_actions(importance).write.mode("overwrite").parquet(f"{target}/recommendations")
+    xp.driver_actions(attributions).write.mode("overwrite").parquet(f"{target}/recommendations")
     scored = tr.probability(model, tr.assemble(prep.transform(people, keep=["CustomerId"])))
     raw = people.select("CustomerId", "Gender", "Geography", "Age")
     labelled = scored.select("CustomerId", "Exited", F.col("probability").alias("churn_probability")).join(
         raw, "CustomerId")
-    ev.group_fairness(labelled).write.mode("overwrite").parquet(f"{target}/fairness")
+    ev.group_fairness(labelled.where(F.col("Exited").isNotNull())).write.mode("overwrite").parquet(f"{target}/fairness")
     return spark.read.parquet(f"{target}/attributions")

@@ -48,7 +48,7 @@ def log_metrics(spark: SparkSession, root: str, target: str | None = None) -> Da
     """Metric rows per batch, appended once to the metrics log below the checkpoint folder."""
     utc(spark)
     rows = sr.batch_metric_rows(logs.batches(spark, root))
-    sr.append_new_rows(rows, target or state_path(spark, "metrics_log"), ["batch_id", "metric_name"])
+    sr.append_new_rows(rows, target or state_path(spark, "metrics_log", root=root), ["batch_id", "metric_name"])
     return rows
 
 
@@ -56,7 +56,7 @@ def daily_rollup(spark: SparkSession, root: str, target: str | None = None) -> D
     """Recompute the rollup from the log and upsert it; returns the recomputed dates."""
     utc(spark)
     rollup = la.daily_rollup(logs.predictions(spark, root))
-    la.upsert_rollup(rollup, target or state_path(spark, "daily_rollup"))
+    la.upsert_rollup(rollup, target or state_path(spark, "daily_rollup", root=root))
     return rollup
 
 

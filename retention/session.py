@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -29,11 +30,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stream checkpoints, stored rollups and lineage cuts live below it, so that
     they survive the loss of any executor. A job never invents a local folder;
-    the caller must configure one.
+    the caller must configure one. Spark puts its own checkpoints into a random folder
+    below the one that is set; state goes beside it, where a later session finds it.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+        own = spark.sparkContext.getCheckpointDir()
+        folder = os.path.dirname(own.rstrip("/")) if own else None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and job state"
@@ -41,6 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
-def state_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), "retention", *parts)
+def state_path(spark: SparkSession, *parts: str, root: str | None = None) -> str:
+    """A path below the shared checkpoint folder, with a part of its own for each table folder ``root``."""
+    own = [hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]] if root else []
+    return os.path.join(checkpoint_root(spark), "retention", *own, *parts)
