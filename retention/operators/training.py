@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import threading
+import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from retention.functions.ranks import cumulative, quantile_columns
 from retention.operators.evaluation import auc_by
 from retention.operators.explore import quantiles_of
+from retention.session import checkpoint_root
 
 SCALED = ["CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "EstimatedSalary"]
 MODEL_FEATURES = [f"{c}_scaled" for c in SCALED] + ["Geography_Germany", "Geography_Spain", "Gender_Male",
@@ -177,49 +179,30 @@ def assemble(df: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     return out.withColumn("label", F.col("Exited").cast("double")) if "Exited" in df.columns else out
 
 
-def compact(df: DataFrame, partition_rows: int = 20_000) -> DataFrame:
-    """Keep a table in memory in as many partitions as its rows need. Tree fits run a stage per level, so hundreds
-    of tiny partitions would cost more than the work itself."""
-    kept = df.cache()
-    return kept.coalesce(max(1, -(-kept.count() // partition_rows)))
+def compact(df: DataFrame) -> DataFrame:
+    """Write a table below the shared checkpoint folder and read it back into memory.
 
+    Tree fits run a stage per level, and every stage ships the plan behind its input. The stored table has few partitions
+    and only a scan behind it, so a stage costs little more than its work."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"training-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path).cache()
 
-_FIT_GATE: dict = {}
 
-
-def _megabytes(text: str) -> int:
-    """A JVM memory setting such as ``4g`` or ``512m`` in megabytes."""
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1 << 20)
-
-
-def _fit_budget(spark) -> tuple[threading.BoundedSemaphore, int]:
-    """How many fits may run side by side in this session, and the tree-statistics memory (MB) each task of
-    a tree fit may use. Both follow the heap of the JVM that runs the tasks, so parallel fits cannot exhaust
-    it; a large executor gets 8 concurrent fits and Spark's default 256 MB."""
-    key = id(spark.sparkContext)
-    if key not in _FIT_GATE:
-        conf = spark.sparkContext.getConf()
-        heap_mb = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1 << 20))
-        if not conf.get("spark.master", "").startswith("local"):
-            heap_mb = _megabytes(conf.get("spark.executor.memory", "1g"))
-        cores = max(1, spark.sparkContext.defaultParallelism if conf.get("spark.master", "").startswith("local")
-                    else int(conf.get("spark.executor.cores", "1")))
-        slots = max(1, min(8, heap_mb // 512))
-        tree_mb = max(16, min(256, heap_mb // (4 * cores * slots)))
-        _FIT_GATE[key] = (threading.BoundedSemaphore(slots), tree_mb)
-    return _FIT_GATE[key]
+#: Fits that run side by side, and the memory for tree statistics of each of their tasks.
+PARALLEL_FITS = 8
+TREE_MEMORY_MB = 16
+_FIT_GATE = threading.BoundedSemaphore(PARALLEL_FITS)
 
 
 def fit_model(kind: str, prepared: DataFrame, seed: int = 42, **params):
     """Fit 'logistic', 'forest' or 'boosted' on an assembled, prepared table."""
-    gate, tree_mb = _fit_budget(prepared.sparkSession)
-    with gate:
-        return _fit(kind, prepared, seed, tree_mb, **params)
+    with _FIT_GATE:
+        return _fit(kind, prepared, seed, **params)
 
 
-def _fit(kind: str, prepared: DataFrame, seed: int, tree_mb: int, **params):
+def _fit(kind: str, prepared: DataFrame, seed: int, **params):
     if kind == "logistic":
         data = with_balanced_weight(prepared)
         n = data.count()
@@ -229,14 +212,14 @@ def _fit(kind: str, prepared: DataFrame, seed: int, tree_mb: int, **params):
         data = with_balanced_weight(prepared)
         est = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="_w", seed=seed,
                                      numTrees=params.get("num_trees", 100), maxDepth=params.get("max_depth", 10),
-                                     minInstancesPerNode=params.get("min_leaf", 1), maxMemoryInMB=tree_mb)
+                                     minInstancesPerNode=params.get("min_leaf", 1), maxMemoryInMB=TREE_MEMORY_MB)
     elif kind == "boosted":
         data = with_positive_weight(prepared)
         est = GBTClassifier(featuresCol="features", labelCol="label", weightCol="_w", seed=seed,
                             maxIter=params.get("num_trees", 100), maxDepth=params.get("max_depth", 6),
                             stepSize=params.get("learning_rate", 0.1),
                             subsamplingRate=params.get("row_sample", 1.0),
-                            featureSubsetStrategy=str(params.get("column_sample", "all")), maxMemoryInMB=tree_mb)
+                            featureSubsetStrategy=str(params.get("column_sample", "all")), maxMemoryInMB=TREE_MEMORY_MB)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     return est.fit(data)
@@ -270,6 +253,7 @@ class Fold:
     customers: int
     train: DataFrame
     test: DataFrame
+    prep: CleaningModel
 
 
 def prepared_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> list[Fold]:
@@ -281,16 +265,23 @@ def prepared_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> list[Fold]:
         prep = fit_cleaning(fit_part)
         train = assemble(prep.transform(fit_part)).cache()
         test = assemble(prep.transform(held)).cache()
-        return Fold(k, test.count(), train, test)
+        return Fold(k, test.count(), train, test, prep)
 
     return in_parallel([lambda k=k: one(k) for k in range(folds)])
 
 
+def fold_models(folds: list[Fold], kind: str, seed: int = 42, **params) -> list:
+    """One model per fold, fitted on the other folds."""
+    return in_parallel([lambda f=f: fit_model(kind, f.train, seed, **params) for f in folds])
+
+
+def held_out_aucs(folds: list[Fold], models: list) -> list[tuple[int, int, float]]:
+    """Fold, customers and AUC of each fold's model on the customers that it has not seen."""
+    return in_parallel([lambda f=f, m=m: (f.index, f.customers, test_auc(probability(m, f.test))) for f, m in zip(folds, models)])
+
+
 def fold_aucs(folds: list[Fold], kind: str, seed: int = 42, **params) -> list[tuple[int, int, float]]:
-    def one(f: Fold):
-        model = fit_model(kind, f.train, seed, **params)
-        return (f.index, f.customers, test_auc(probability(model, f.test)))
-    return in_parallel([lambda f=f: one(f) for f in folds])
+    return held_out_aucs(folds, fold_models(folds, kind, seed, **params))
 
 
 def cross_validated_auc(df: DataFrame, kind: str = "logistic", folds: int = 5, seed: int = 42, **params):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,22 +107,28 @@ def tree_importances(spark: SparkSession, root: str, top: int = 15) -> DataFrame
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
-def _platt(train: DataFrame, kind: str, folds: int = 3, seed: int = 42, **params):
-    """Per fold: the model fitted on the other folds and a sigmoid map fitted on this fold's scores."""
+def _platt(folds: list[tr.Fold], models: list) -> list[tuple[float, float]]:
+    """Slope and intercept of a sigmoid map per fold, fitted on the scores of customers that the fold's model has not seen."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    with_folds = tr.compact(tr.stratified_folds(train, folds, seed))
-    maps = []
-    for k in range(folds):
-        fit_part, cal_part = with_folds.where(F.col("fold") != k), with_folds.where(F.col("fold") == k)
-        prep = tr.fit_cleaning(fit_part)
-        model = tr.fit_model(kind, tr.assemble(prep.transform(fit_part)), seed, **params)
-        raw = tr.probability(model, tr.assemble(prep.transform(cal_part))).select(
-            F.col("probability").alias("_p"), "label")
-        one = VectorAssembler(inputCols=["_p"], outputCol="_s").transform(raw)
-        sigmoid = LogisticRegression(featuresCol="_s", labelCol="label", regParam=0.0, maxIter=200).fit(one)
-        maps.append((prep, model, float(sigmoid.coefficients[0]), float(sigmoid.intercept)))
-    return maps
+
+    def one(fold, model):
+        raw = tr.probability(model, fold.test).select(F.col("probability").alias("_p"), "label")
+        scores = VectorAssembler(inputCols=["_p"], outputCol="_s").transform(raw)
+        sigmoid = LogisticRegression(featuresCol="_s", labelCol="label", regParam=0.0, maxIter=200).fit(scores)
+        return float(sigmoid.coefficients[0]), float(sigmoid.intercept)
+
+    return tr.in_parallel([lambda f=f, m=m: one(f, m) for f, m in zip(folds, models)])
+
+
+def _calibrated(customers: DataFrame, folds: list[tr.Fold], models: list, maps: list[tuple[float, float]]) -> DataFrame:
+    """``calibrated_probability`` per customer: the mean of the folds' mapped scores."""
+    result = None
+    for fold, model, (slope, intercept) in zip(folds, models, maps):
+        mapped = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(slope) * F.col("probability") + F.lit(intercept))))
+        scored = tr.probability(model, tr.assemble(fold.prep.transform(customers))).select("CustomerId", mapped.alias("_c"))
+        result = scored if result is None else result.unionByName(scored)
+    return result.groupBy("CustomerId").agg(F.avg("_c").alias("calibrated_probability"))
 
 
 def calibrate_model(spark: SparkSession, root: str, kind: str = "logistic") -> DataFrame:
@@ -130,14 +137,9 @@ def calibrate_model(spark: SparkSession, root: str, kind: str = "logistic") -> D
     model = tr.fit_model(kind, tr.assemble(prep.transform(train)))
     raw = tr.probability(model, tr.assemble(prep.transform(test))).select(
         "CustomerId", "Exited", F.col("probability").alias("raw_probability"))
-    calibrated = None
-    for i, (p_k, m_k, a, b) in enumerate(_platt(train, kind)):
-        s = tr.probability(m_k, tr.assemble(p_k.transform(test))).select(
-            "CustomerId", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("probability") + F.lit(b))))).alias(
-                f"_c{i}"))
-        calibrated = s if calibrated is None else calibrated.join(s, "CustomerId")
-    mean = sum((F.col(c) for c in calibrated.columns if c.startswith("_c")), F.lit(0.0)) / F.lit(3.0)
-    return raw.join(calibrated.select("CustomerId", mean.alias("calibrated_probability")), "CustomerId")
+    folds = tr.prepared_folds(train, 3, 42)
+    models = tr.fold_models(folds, kind)
+    return raw.join(_calibrated(test, folds, models, _platt(folds, models)), "CustomerId")
 
 
 # Small tuning grids for routine training; the full grids are far costlier.
@@ -145,13 +147,13 @@ TRAIN_GRIDS = {"forest": [{"num_trees": 100, "max_depth": 10}, {"num_trees": 100
                "boosted": [{"num_trees": 50, "max_depth": 3}, {"num_trees": 100, "max_depth": 3}]}
 
 
-def _tuned(tuning_folds, kind: str) -> dict:
-    if kind not in TRAIN_GRIDS:
-        return {}
-    grid = TRAIN_GRIDS[kind]
-    scores = tr.in_parallel([lambda p=p: tr.fold_aucs(tuning_folds, kind, 42, **p) for p in grid], threads=2)
-    means = [sum(a for _, _, a in s) / len(s) for s in scores]
-    return grid[max(range(len(grid)), key=lambda i: (means[i], -i))]
+def _tuned(folds: list[tr.Fold], kind: str) -> tuple[dict, list]:
+    """The setting with the highest mean AUC over the folds, and its model per fold."""
+    grid = TRAIN_GRIDS.get(kind, [{}])
+    models = tr.in_parallel([lambda p=p: tr.fold_models(folds, kind, 42, **p) for p in grid], threads=2)
+    means = [sum(auc for _, _, auc in tr.held_out_aucs(folds, some)) / len(folds) for some in models] if len(grid) > 1 else [0.0]
+    best = max(range(len(grid)), key=lambda i: (means[i], -i))
+    return grid[best], models[best]
 
 
 # Full tuning grids, in grid order. A depth of None means unlimited.
@@ -215,7 +217,7 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
     test_ready = tr.assemble(prep.transform(test)).cache()
 
     def evaluate(kind: str):
-        params = _tuned(tuning_folds, kind)
+        params, tuned = _tuned(tuning_folds, kind)
         model = tr.fit_model(kind, train_ready, **params)
         scored = tr.probability(model, test_ready).select(
             "CustomerId", "Exited", F.col("probability").alias("churn_probability")).cache()
@@ -224,11 +226,11 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
         cv = [a for _, _, a in tr.fold_aucs(cv_folds, kind, 42, **params)]
         mean = sum(cv) / len(cv)
         std = (sum((a - mean) ** 2 for a in cv) / len(cv)) ** 0.5
-        return [kind, m["accuracy"], m["precision"], m["recall"], m["f1"], auc, mean, std], model, scored
+        return [kind, m["accuracy"], m["precision"], m["recall"], m["f1"], auc, mean, std], model, scored, tuned
 
     results = tr.in_parallel([lambda k=k: evaluate(k) for k in MODEL_KINDS], threads=3)
     rows = [r[0] for r in results]
-    fitted = {r[0][0]: (r[1], r[2]) for r in results}
+    fitted = {r[0][0]: r[1:] for r in results}
     best = max(range(len(rows)), key=lambda i: (rows[i][5] if rows[i][5] is not None else -1, -i))
     for i, r in enumerate(rows):
         r.append(i == best)
@@ -236,7 +238,7 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
     metrics = dict(zip(["accuracy", "precision", "recall", "f1", "auc", "cv_auc_mean", "cv_auc_std"], rows[best][1:8]))
     tr.save_bundle(spark, target, kind, fitted[kind][0], prep, BUNDLE_VERSION, metrics)
     from retention.operators import evaluation as ev
-    for k, (_, scored) in fitted.items():
+    for k, (_, scored, _) in fitted.items():
         ev.roc_curve(scored).write.mode("overwrite").parquet(f"{target}_curves/roc/model={k}")
         ev.pr_curve(scored).write.mode("overwrite").parquet(f"{target}_curves/pr/model={k}")
         ev.calibration_curve(scored).write.mode("overwrite").parquet(f"{target}_curves/calibration/model={k}")
@@ -244,34 +246,29 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
         [tuple(r) for r in rows], "model string, accuracy double, precision double, recall double, f1 double, "
                                   "auc double, cv_auc_mean double, cv_auc_std double, best boolean")
     report.coalesce(1).write.mode("overwrite").json(f"{target}_evaluation")
-    _calibrated_variant(spark, train, test, kind, fitted[kind][0], prep, target)
+    _save_calibrated(spark, test, kind, fitted[kind], tuning_folds, target)
     return report
 
 
-def _calibrated_variant(spark, train, test, kind, model, prep, target) -> None:
-    """Platt-calibrated probabilities of the chosen model on the test part, saved beside the bundle."""
-    maps = _platt(train, kind)
-    raw = tr.probability(model, tr.assemble(prep.transform(test))).select(
-        "CustomerId", "Exited", F.col("probability").alias("raw_probability"))
-    cal = None
-    for i, (p_k, m_k, a, b) in enumerate(maps):
-        s = tr.probability(m_k, tr.assemble(p_k.transform(test))).select(
-            "CustomerId", (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("probability") + F.lit(b))))).alias(
-                f"_c{i}"))
-        cal = s if cal is None else cal.join(s, "CustomerId")
-    mean = sum((F.col(c) for c in cal.columns if c.startswith("_c")), F.lit(0.0)) / F.lit(float(len(maps)))
-    raw.join(cal.select("CustomerId", mean.alias("calibrated_probability")), "CustomerId").write.mode(
-        "overwrite").parquet(f"{target}_calibrated")
-    spark.createDataFrame([(i, a, b) for i, (_, _, a, b) in enumerate(maps)],
-                          "fold int, slope double, intercept double").write.mode("overwrite").parquet(
-        f"{target}_calibration_maps")
+def _save_calibrated(spark, test, kind, fitted, folds, target) -> None:
+    """Save the calibrated variant beside the bundle: a bundle per tuning fold with its sigmoid map among the metrics, and
+    raw and calibrated probabilities of the test part."""
+    _, scored, models = fitted
+    maps = _platt(folds, models)
+    for fold, model, (slope, intercept) in zip(folds, models, maps):
+        tr.save_bundle(spark, f"{target}_calibrated_models/fold={fold.index}", kind, model, fold.prep, BUNDLE_VERSION,
+                       {"slope": slope, "intercept": intercept})
+    raw = scored.withColumnRenamed("churn_probability", "raw_probability")
+    raw.join(_calibrated(test, folds, models, maps), "CustomerId").write.mode("overwrite").parquet(f"{target}_calibrated")
 
 
 def _bundle(spark, root, bundle):
     path = bundle or state_path(spark, "bundle", root=root)
     try:
         return tr.load_bundle(spark, path)
-    except Exception:  # no bundle yet: train one
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         train_churn_model(spark, root, path)
         return tr.load_bundle(spark, path)
 
