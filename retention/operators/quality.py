@@ -98,7 +98,8 @@ def _typed_long(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(cells).alias("_c")).select("_c.*")
 
 
-EXACT_BELOW = 1000
+# Distinct-count sketches keep up to 2^14 hashes: exact below that many values, about 1% off above.
+SKETCH_LOG_SIZE = 14
 
 
 def column_info(raw: DataFrame, approximate: bool = False, examples: int = 3) -> DataFrame:
@@ -111,15 +112,8 @@ def column_info(raw: DataFrame, approximate: bool = False, examples: int = 3) ->
                                       for c in raw.columns])
     present = long.where(F.col("text").isNotNull())
     if approximate:
-        estimates = {r["column"]: r["approx_distinct"] for r in present.groupBy("column").agg(
-            F.approx_count_distinct("text", 0.01).alias("approx_distinct")).collect()}
-        # A sketch can be off by one for small counts; columns estimated below EXACT_BELOW distinct
-        # values are recounted exactly, which is cheap because they have few values.
-        small = [c for c, n in estimates.items() if n < EXACT_BELOW]
-        if small:
-            exact = raw.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).first()
-            estimates.update({c: exact[c] for c in small})
-        counts = raw.sparkSession.createDataFrame(list(estimates.items()), "column string, approx_distinct bigint")
+        counts = present.groupBy("column").agg(F.theta_sketch_estimate(
+            F.theta_sketch_agg("text", SKETCH_LOG_SIZE)).cast("bigint").alias("approx_distinct"))
         return types.join(null_rows, "column").join(counts, "column", "left").select(
             "column", "data_type", "null_count", "null_pct",
             F.coalesce(F.col("approx_distinct"), F.lit(0)).alias("approx_distinct"))

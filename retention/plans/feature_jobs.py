@@ -75,23 +75,22 @@ def select_k_best(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def _engineered(spark, root):
-    base = _customers(spark, root)
-    wide = fe.engineered(base)
+    # Fitted edges and statistics each read the customers again, so they are stored once.
+    base = _customers(spark, root).checkpoint()
+    wide, families = fe.engineered(base)
     numeric = [f.name for f in wide.schema.fields
                if f.name not in ("RowNumber", "CustomerId", "Exited", "Surname", "Geography", "Gender")
                and f.dataType.typeName() in ("long", "integer", "double", "boolean")]
     wide = wide.withColumns({c: F.col(c).cast("double") for c in numeric})
-    return base, wide, numeric
+    return base, wide, numeric, families
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per engineered column: the family of the step that made it, and its rank by ANOVA F
     among all numeric features (top ten flagged), with the column counts before and after."""
-    base, wide, numeric = _engineered(spark, root)
+    base, wide, numeric, families = _engineered(spark, root)
     scores = se.anova_scores(se.complete_cases(wide, numeric), numeric)
-    new = [c for c in wide.columns if c not in base.columns]
-    families = fe.engineered_families(base)
-    names = spark.createDataFrame([(c, families[c]) for c in new], "column string, family string")
+    names = spark.createDataFrame(list(families.items()), "column string, family string")
     return names.join(scores.withColumnRenamed("feature", "column"), "column", "left").select(
         "column", "family", "f_score",
         F.col("rank").alias("rank"), F.coalesce(F.col("rank") <= 10, F.lit(False)).alias("top_ten"),
@@ -101,7 +100,7 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
 def engineer_features(spark: SparkSession, root: str, stage: str | None = None, top: int = 25) -> DataFrame:
     """Build the full feature set, rank features by blended importance, and write all features and the
     top ``top`` (with ids and label) as two stages. Returns the ranking."""
-    base, wide, numeric = _engineered(spark, root)
+    _, wide, numeric, _ = _engineered(spark, root)
     target = stage or state_path(spark, "stages", "features", root=root)
     # The full feature table is built once and written; ranking and selection read the stored stage, so
     # neither recomputes the engineering plan.

@@ -350,7 +350,7 @@ def _points(spark, root):
 
 
 def _sweep(points: DataFrame, ks, starts: int = 10, threads: int = 3):
-    """k-means and the exact silhouette for each k; the values of k are independent and run side by side."""
+    """k-means and the silhouette for each k; the values of k are independent and run side by side."""
     def one(k: int):
         model, cost, data = sg.kmeans_best_of(points, sg.SEGMENT_COLUMNS, k, starts)
         labelled = model.transform(data).withColumnRenamed("_cluster", "segment")

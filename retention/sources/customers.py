@@ -22,18 +22,13 @@ def raw_customers(spark: SparkSession, root: str) -> DataFrame:
 def latest_per_customer(df: DataFrame, key: str = "CustomerId", order: str = "RowNumber") -> DataFrame:
     """One row per non-null ``key``: the line with the highest ``order``.
 
-    A grouped ``max_by`` of the whole row is combined map-side, so a customer
-    exported many times never gathers its lines into one task, unlike a
-    ``row_number`` window.
+    ``max_by`` is combined map-side, so a customer exported many times never
+    gathers its lines into one task, unlike a ``row_number`` window. Each column
+    has its own ``max_by``, so a job's scan reads only the columns it uses; all
+    of them see the same rows in the same order and so pick the same line.
     """
-    cols = df.columns
-    packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row")
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(packed)
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    latest = [F.max_by(F.col(c), F.col(order)).alias(c) for c in df.columns if c != key]
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*latest).select(*df.columns)
 
 
 def customers(spark: SparkSession, root: str, tidy: bool = False, labelled: bool = False,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.operators.monitoring import evaluate_alert_rules, rule_table
+from retention.operators.monitoring import evaluate_alert_rules
 from retention.streaming.common import overwrite_partitions, run_until_caught_up, source_stream, stream_folder
 
 RUN_SCHEMA = ("rule_name string, host string, severity string, start_ts timestamp, fire_ts timestamp, "
@@ -35,7 +35,7 @@ def alerts_batch(folder: str, rules: DataFrame):
         overwrite_partitions(rows, f"{folder}/samples", ["series", "epoch"])
         stored = spark.read.parquet(f"{folder}/samples").where(F.col("series").isin(touched))
         runs = evaluate_alert_rules(stored.dropDuplicates(["id"]), rules)
-        runs = runs.join(rule_table(rules).select("rule_name", "metric_name"), "rule_name").withColumn(
+        runs = runs.join(rules.select("rule_name", "metric_name"), "rule_name").withColumn(
             "series", _series_key(F.col("host"))).drop("metric_name")
         # A touched series with no firing run must still replace what it reported before.
         cleared = spark.createDataFrame([(s,) for s in touched], "series string")

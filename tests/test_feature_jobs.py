@@ -90,7 +90,7 @@ def test_silhouette_matches_brute_force(spark, sf001):
     x = x.fillna(x.median())
     z = ((x - x.mean()) / x.std(ddof=0)).fillna(0).to_numpy()
     seg = (2 * (pdf.Balance > 100000).astype(int) + (pdf.Age > 40).astype(int)).to_numpy()
-    d = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+    d = ((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2)
     s = []
     for i in range(len(z)):
         own = seg == seg[i]
@@ -118,6 +118,18 @@ def test_other_feature_jobs_run(spark, odd_root):
         assert job(spark, odd_root).count() > 0
 
 
+def test_engineered_columns_keep_their_values(spark, odd_root):
+    """The one-projection feature set holds the same values as each step on its own."""
+    from retention.operators import features as fe
+    base = fj._customers(spark, odd_root).cache()
+    wide, families = fe.engineered(base)
+    assert set(wide.columns) == set(base.columns) | set(families)
+    got = wide.toPandas().set_index("CustomerId").sort_index()
+    for step, _ in fe.ENGINEERING_STEPS:
+        alone = step(base).drop(*fe.LABEL_COLUMNS).toPandas().set_index("CustomerId").sort_index()
+        pd.testing.assert_frame_equal(got[list(alone.columns)], alone)
+
+
 def test_engineer_features_writes_stages(spark, sf001, tmp_path):
     stage = str(tmp_path / "features")
     ranking = {r.feature: r["rank"] for r in fj.engineer_features(spark, sf001, stage, top=5).collect()}

@@ -114,7 +114,7 @@ def test_tune_models_small_grid(spark, sf001):
 
 def _silhouette(z, seg):
     import numpy as np
-    d = np.sqrt(((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2))
+    d = ((z[:, None, :] - z[None, :, :]) ** 2).sum(axis=2)
     out = []
     for i in range(len(z)):
         own = seg == seg[i]

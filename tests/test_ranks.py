@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from retention.functions.ranks import cumulative, exact_quantiles
+from retention.functions.ranks import cumulative, exact_quantiles, quantile_columns
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -32,14 +32,11 @@ def test_cumulative_descending_with_ties(spark):
     assert rows == {0.9: 40, 0.5: 120, 0.3: 160, 0.1: 200}
 
 
-def test_quantile_paths_agree(spark):
-    from retention.functions.ranks import quantile_columns
+def test_quantile_columns_match_numpy(spark):
     rng = np.random.default_rng(3)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 500).astype(str), "v": rng.exponential(10, 500).round(2)})
-    df = spark.createDataFrame(pdf)
-    probs = {"a": 0.1, "b": 0.5, "c": 0.95}
-    small = {r["g"]: r for r in quantile_columns(df, ["g"], "v", probs).collect()}
-    large = {r["g"]: r for r in quantile_columns(df, ["g"], "v", probs, in_memory_rows=10).collect()}
-    for g in small:
-        for k in probs:
-            assert abs(small[g][k] - large[g][k]) < 1e-9
+    got = {r["g"]: r for r in quantile_columns(spark.createDataFrame(pdf), ["g"], "v",
+                                               {"a": 0.1, "b": 0.5, "c": 0.95}).collect()}
+    assert set(got) == set(pdf.g)
+    for g, part in pdf.groupby("g"):
+        assert np.allclose([got[g]["a"], got[g]["b"], got[g]["c"]], np.quantile(part.v, [0.1, 0.5, 0.95]))
