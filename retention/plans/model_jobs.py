@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -15,7 +16,12 @@ from retention.operators import training as tr
 from retention.operators import uploads as up
 from retention.operators.evaluation import auc_by, binary_metrics
 from retention.operators.explore import outlier_report
-from retention.operators.scoring_reports import append_new_rows, export_scores
+from retention.operators.scoring_reports import (
+    append_new_rows,
+    batch_log_rows,
+    export_scores,
+    prediction_log_rows,
+)
 from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
@@ -280,26 +286,17 @@ def score_customers(spark: SparkSession, root: str, bundle: str | None = None, t
     utc(spark)
     people = cs.customers(spark, root)
     scored = tr.score_with_bundle(model, prep, meta["version"], people, ["CustomerId"], threshold)
-    _log_scores(spark, scored.withColumnRenamed("CustomerId", "customer_id"), log_root, "batch")
+    target = log_root or state_path(spark, "service_logs", root=root)
+    batch = f"batch_{uuid.uuid4().hex[:12]}"
+    key = F.col("CustomerId")
+    logged = prediction_log_rows(scored, F.lit(batch), key, key, dt.datetime.now(dt.timezone.utc))
+    started = time.monotonic()
+    logged.write.mode("append").parquet(f"{target}/prediction_log")
+    elapsed_ms = 1000 * (time.monotonic() - started)
+    batch_log_rows(logged, elapsed_ms).write.mode("append").parquet(f"{target}/batch_log")
     return scored
 
 
-def _log_scores(spark, scored: DataFrame, log_root: str | None, kind: str, batch_id: str | None = None) -> None:
-    root = log_root or state_path(spark, "service_logs")
-    batch = batch_id or f"batch_{uuid.uuid4().hex[:12]}"
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = scored.select(
-        F.lit(now).alias("ts"), "customer_id", "churn_probability", "churn_prediction", "risk_level", "confidence",
-        "threshold_used", "model_version", F.lit(kind).alias("prediction_type"), F.lit(batch).alias("batch_id"),
-        F.lit(now).alias("created_at"), F.to_date(F.lit(now)).alias("date")).cache()
-    rows.write.mode("append").partitionBy("date").parquet(f"{root}/prediction_log")
-    summary = rows.agg(F.count(F.lit(1)).alias("batch_size"), F.first("model_version").alias("model_version")).select(
-        F.lit(batch).alias("batch_id"), F.lit(now).alias("ts"), "batch_size", "model_version",
-        F.lit(None).cast("double").alias("processing_time_ms"), F.lit(now).alias("created_at"))
-    append_new_rows(summary, f"{root}/batch_log", ["batch_id"])
-    rows.unpersist()
-
-
 def normalize_upload(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     return up.normalize_upload(logs.upload_lines(spark, root))
@@ -319,13 +316,16 @@ def scored_uploads(records: DataFrame, model, prep, version: str, threshold: flo
                       "churn_probability", "churn_prediction", "risk_level", "confidence")
 
 
-def score_uploads(spark: SparkSession, root: str, bundle: str | None = None, out_root: str | None = None) -> DataFrame:
-    """Parse, validate and score uploaded files; quarantine rejected lines, export and log scored rows."""
+def score_uploads(spark: SparkSession, root: str, bundle: str | None = None, out_root: str | None = None,
+                  threshold: float = 0.7, log_root: str | None = None) -> DataFrame:
+    """Parse, validate and score uploaded files; quarantine rejected lines, export and log scored rows.
+
+    The log takes each upload as a batch of its own; an upload that is scored again is not logged twice."""
     model, prep, meta = _bundle(spark, root, bundle)
     utc(spark)
     lines = logs.upload_lines(spark, root)
     records = up.validated_records(lines).cache()
-    result = scored_uploads(records, model, prep, meta["version"]).cache()
+    result = scored_uploads(records, model, prep, meta["version"], threshold).cache()
     target = out_root or state_path(spark, "uploads", root=root)
     up.headers(lines).select("upload_id", F.filter(F.array(*[F.when(F.col(f"_pos_{f}") == 0, F.lit(f))
                                                               for f in up.SCORING_FIELDS]),
@@ -337,9 +337,21 @@ def score_uploads(spark: SparkSession, root: str, bundle: str | None = None, out
     # The export keeps one folder per upload, each line keyed by its line number.
     export_scores(valid, "line_no", ("upload_id",)).write.mode("overwrite").option(
         "header", True).partitionBy("upload_id").csv(f"{target}/export")
+    log_target = log_root or state_path(spark, "service_logs", root=root)
+    logged = upload_log_rows(result, meta["version"], threshold)
+    append_new_rows(logged, f"{log_target}/prediction_log", ["id"])
+    append_new_rows(batch_log_rows(logged), f"{log_target}/batch_log", ["id"])
     return result
 
 
+def upload_log_rows(result: DataFrame, version: str, threshold: float) -> DataFrame:
+    """Prediction-log rows of the scored upload lines; an upload is a batch and its lines name no customer."""
+    scored = result.where("status = 'valid'").withColumns(
+        {"threshold_used": F.lit(float(threshold)), "model_version": F.lit(version)})
+    return prediction_log_rows(scored, F.col("upload_id"), F.col("line_no"), F.lit(None),
+                               dt.datetime.now(dt.timezone.utc))
+
+
 # --- segmentation ------------------------------------------------------------
 
 def _points(spark, root):

@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from retention.operators import monitoring as mo
 from retention.operators.log_analytics import daily_rollup
@@ -54,14 +55,22 @@ def test_alert_stream_equals_batch(spark, sf001):
     same(got, want)
 
 
-def test_latency_stream_close_to_exact(spark, sf001):
-    src = split_table(f"{sf001}/request_log.parquet", 3)
+@pytest.mark.parametrize("which", ["sf001", "odd_root"])
+def test_latency_stream_counts_late_requests(spark, request, which):
+    """Counts equal the batch job's; p95 is a duration of the window within 1% of the wanted rank."""
+    root = request.getfixturevalue(which)
+    src = split_table(f"{root}/request_log.parquet", 4)
     folder = tempfile.mkdtemp(prefix="stream-state-")
     got = {(r.window_start, r.endpoint): r for r in latency_quantile_stream(spark, src, folder, max_files=1).collect()}
-    want = {(r.window_start, r.endpoint): r for r in mo.latency_quantile(
-        spark.read.parquet(f"{sf001}/request_log.parquet").dropDuplicates(["request_id"])).collect()}
-    assert got.keys() == want.keys()
-    assert all(got[k].requests == want[k].requests for k in want)
+    log = spark.read.parquet(f"{root}/request_log.parquet").dropDuplicates(["request_id"])
+    durations = log.where(F.col("endpoint").isin(*mo.PREDICT_ENDPOINTS) & F.col("ts").isNotNull()).groupBy(
+        F.window("ts", "5 minutes")["start"].alias("start"), "endpoint").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("duration_ms")).alias("ms")).collect()
+    assert {k: r.requests for k, r in got.items()} == {(r.start, r.endpoint): r.n for r in durations}
+    for r in durations:
+        p95, n = got[(r.start, r.endpoint)].p95_ms, len(r.ms)
+        ranks = [i + 1 for i, v in enumerate(r.ms) if v == p95]
+        assert (p95 is None and not n) or min(abs(i - 0.95 * n) for i in ranks) <= max(1, 0.01 * n)
 
 
 def test_upload_stream_equals_batch(spark, sf001, tmp_path):
@@ -92,3 +101,6 @@ def test_upload_stream_equals_batch(spark, sf001, tmp_path):
     same(got, want)
     again = score_upload_stream(spark, src, model, prep, "test", folder=folder, max_files=1)
     same(again, want)
+    log = spark.read.parquet(f"{folder}/prediction_log")
+    assert log.count() == log.select("id").distinct().count() == want.where("status = 'valid'").count()
+    assert log.where("ts IS NULL OR created_at IS NULL").count() == 0
