@@ -167,5 +167,7 @@ def extract_main_text(
     groups = packed.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
     dealt = packed.mapInArrow(parse, parsed).join(groups, "host").withColumn("part", F.pmod(F.xxhash64("path"), "groups"))
     result = T.StructType([packed.schema["row"], T.StructField("text", T.StringType())])
-    compared = dealt.select("host", "part", "path", "row", "lines").groupBy("host", "part").applyInArrow(compare, result)
+    # The join leaves a host in one partition, which grouping would reuse; the groups get an exchange of their own.
+    spread = dealt.select("host", "part", "path", "row", "lines").repartition("host", "part")
+    compared = spread.groupBy("host", "part").applyInArrow(compare, result)
     return compared.select("row.*", "text")
