@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from retention.llm.words import text_slices
 
 CONTENT, OPEN = 1, 0
+#: Hosts that may be dealt into groups; their names and group counts are broadcast (some tens of MB at most).
+LARGE_HOSTS = 1_000_000
 MAIN_TAGS = {"article", "main"}
 DROPPED_TAGS = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "script", "select", "style",
@@ -133,8 +135,8 @@ def extract_main_text(
 
     Null or empty HTML and pages of furniture alone give an empty text. Content elements are kept whole, also where pages
     quote the same passage. Null URLs are one host. Equal URLs are neighbours in the order of their lines. A host with over
-    ``group_pages`` pages is dealt into groups by a hash of the path, and pages are compared within these, so no task holds
-    a whole large host.
+    ``group_pages`` pages (in tables of billions of pages: over a millionth of them) is dealt into groups by a hash of the
+    path, and pages are compared within these, so no task holds a whole large host.
     """
     names = [name for name in pages.columns if name not in (html_column, "text")]
     url = F.coalesce(F.col(url_column), F.lit(""))
@@ -164,10 +166,11 @@ def extract_main_text(
             texts[place] = "\n".join(main_lines(lines[place], near, copy_share))
         return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
 
-    groups = packed.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    dealt = packed.mapInArrow(parse, parsed).join(groups, "host").withColumn("part", F.pmod(F.xxhash64("path"), "groups"))
+    # At most LARGE_HOSTS hosts can hold more pages than this, so they are few enough to broadcast.
+    most = max(group_pages, pages.count() // LARGE_HOSTS)
+    large = packed.groupBy("host").agg(F.ceil(F.count("*") / most).alias("groups")).where("groups > 1")
+    part = F.pmod(F.xxhash64("path"), F.coalesce("groups", F.lit(1)))
+    dealt = packed.mapInArrow(parse, parsed).join(F.broadcast(large), "host", "left").withColumn("part", part)
     result = T.StructType([packed.schema["row"], T.StructField("text", T.StringType())])
-    # The join leaves a host in one partition, which grouping would reuse; the groups get an exchange of their own.
-    spread = dealt.select("host", "part", "path", "row", "lines").repartition("host", "part")
-    compared = spread.groupBy("host", "part").applyInArrow(compare, result)
+    compared = dealt.select("host", "part", "path", "row", "lines").groupBy("host", "part").applyInArrow(compare, result)
     return compared.select("row.*", "text")
