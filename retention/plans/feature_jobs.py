@@ -11,7 +11,7 @@ from retention.operators import features as fe
 from retention.operators import segments as sg
 from retention.operators import selection as se
 from retention.plans.common import utc
-from retention.session import state_path
+from retention.session import durable, state_path
 from retention.sources import customers as cs
 
 FEATURES = cs.FEATURE_COLUMNS
@@ -76,7 +76,7 @@ def select_k_best(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def _engineered(spark, root):
     # Fitted edges and statistics each read the customers again, so they are stored once.
-    base = _customers(spark, root).checkpoint()
+    base = durable(_customers(spark, root))
     wide, families = fe.engineered(base)
     numeric = [f.name for f in wide.schema.fields
                if f.name not in ("RowNumber", "CustomerId", "Exited", "Surname", "Geography", "Gender")
