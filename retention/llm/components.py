@@ -8,15 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.session import checkpoint_root
-
-
-def durable(frame: DataFrame) -> DataFrame:
-    """Cut the lineage by a checkpoint in the shared folder that the session names."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(frame.sparkSession))
-    return frame.checkpoint()
+from retention.session import durable
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.buckets import SCATTERED, bucket_count, flat, narrow, scatter
-from retention.llm.components import components, durable
+from retention.llm.components import components
 from retention.llm.words import WordHashes, grams, mix, text_bytes, text_slices
+from retention.session import durable
 
 BAND_ROWS = 4
 _FULL = np.uint64(2**64 - 1)
