@@ -1,8 +1,9 @@
 """Main text of web pages: markup regions, and differencing against the pages with the nearest URLs.
 
 Markup says for most lines whether they are content (in an article or main element) or furniture (menus, footers,
-adverts and the like). The rest is settled by comparing pages: within a host, pages are sorted by URL path, the lines of
-neighbours are aligned by their longest common subsequence, and what two pages share is their template.
+adverts and the like). The rest, on pages with and without an article, is settled by comparing pages: within a host, pages
+are sorted by URL path, the lines of neighbours are aligned by their longest common subsequence, and what two pages share
+outside content elements is their template.
 """
 
 from __future__ import annotations
@@ -113,17 +114,19 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 
 
 def main_lines(page: list[tuple[str, int]], neighbours: list[list[str]], copy_share: float) -> list[str]:
-    """The page's content: its content elements, or, without one, the lines that no neighbour shares. A neighbour that
-    shares over ``copy_share`` of the page's characters is a copy of it and says nothing about the template."""
-    content = [text for text, region in page if region == CONTENT]
-    if content:
-        return content
+    """The page's content: the lines of its content elements, and those outside that no neighbour shares. A neighbour that
+    shares over ``copy_share`` of the page's characters, and of those in content elements if there are any, is a copy of the
+    page and says nothing about the template."""
     lines = [text for text, _ in page]
+    inside = {place for place, (_, region) in enumerate(page) if region == CONTENT}
+    if len(inside) == len(lines):
+        return lines
     gone: set[int] = set()
     for other in neighbours:
         shared = shared_lines(lines, other)
-        if sum(len(lines[place]) for place in shared) <= copy_share * sum(map(len, lines)):
-            gone |= shared
+        parts = [(shared, range(len(lines)))] + [(shared & inside, inside)] * bool(inside)
+        if any(sum(len(lines[k]) for k in part) <= copy_share * sum(len(lines[k]) for k in whole) for part, whole in parts):
+            gone |= shared - inside
     return [line for place, line in enumerate(lines) if place not in gone]
 
 

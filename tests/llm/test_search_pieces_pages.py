@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from retention.llm.page_text import extract_main_text, shared_lines
+from retention.llm.page_text import extract_main_text, main_lines, shared_lines
 from retention.llm.sentence_pieces import PieceTransducer, decode_tokens, encode_texts
 from retention.llm.top_matches import SortedLists, top_matches
 
@@ -102,6 +102,16 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def test_text_beside_an_article_stays_unless_neighbours_share_it():
+    # Made-up pages: a short teaser in an article, the main text in a div, and template lines around both.
+    page = [("Site of the day", 0), ("Teaser", 1), ("The long main text of this page", 0), ("All rights kept", 0)]
+    other = ["Site of the day", "Another teaser", "Quite different words on that page", "All rights kept"]
+    assert main_lines(page, [other], 0.7) == ["Teaser", "The long main text of this page"]
+    assert main_lines(page, [[text for text, _ in page]], 0.7) == [text for text, _ in page]
+    # The template outweighs the article, which still differs: no copy.
+    assert main_lines([("template " * 50, 0), ("Own words", 1)], [["template " * 50, "Others"]], 0.7) == ["Own words"]
+
+
 def test_longest_common_lines():
     assert shared_lines(list("xaybzc"), list("abqc")) == {1, 3, 5}
     assert len(shared_lines(list("abcab"), list("cabcb"))) == 4
