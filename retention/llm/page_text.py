@@ -9,7 +9,7 @@ outside content elements is their template.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 from retention.llm.words import text_slices
 
 CONTENT, OPEN = 1, 0
-#: Hosts that may be dealt into groups; their names and group counts are broadcast (some tens of MB at most).
-LARGE_HOSTS = 1_000_000
+#: Runs of neighbouring pages; their first and last keys pass through Spark's driver (some tens of MB at most).
+MOST_RUNS = 100_000
+#: Characters of the text by which pages without a URL are sorted.
+OPENING = 200
 MAIN_TAGS = {"article", "main"}
 DROPPED_TAGS = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "script", "select", "style",
@@ -130,50 +132,93 @@ def main_lines(page: list[tuple[str, int]], neighbours: list[list[str]], copy_sh
     return [line for place, line in enumerate(lines) if place not in gone]
 
 
+def page_runs(keys: DataFrame, run_pages: int) -> tuple[list[tuple], list[tuple]]:
+    """First and last keys of runs of at most ``run_pages`` distinct keys, in the order of the keys."""
+    key = F.struct(*keys.columns)
+    # The ids number the rows of every sorted partition without gaps, so a run never spans two partitions.
+    placed = keys.distinct().orderBy(*keys.columns).select(key.alias("key"), F.monotonically_increasing_id().alias("place"))
+    runs = placed.groupBy(F.expr(f"place div {run_pages}")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    found = sorted((tuple(row.first), tuple(row.last)) for row in runs.select("first", "last").collect())
+    return [first for first, _ in found], [last for _, last in found]
+
+
 def extract_main_text(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", copy_share: float = 0.7, group_pages: int = 2000
+    pages: DataFrame, url_column: str = "url", html_column: str = "html", copy_share: float = 0.7, run_pages: int = 2000
 ) -> DataFrame:
     """The pages with ``text`` in place of the HTML: the main text's blocks joined by line feeds, white space within a
     block as one space, character references decoded. A column named ``text`` is replaced.
 
     Null or empty HTML and pages of furniture alone give an empty text. Content elements are kept whole, also where pages
-    quote the same passage. Null URLs are one host. Equal URLs are neighbours in the order of their lines. A host with over
-    ``group_pages`` pages (in tables of billions of pages: over a millionth of them) is dealt into groups by a hash of the
-    path, and pages are compared within these, so no task holds a whole large host.
+    quote the same passage. Null URLs are one host, sorted by how their texts begin. Equal URLs are neighbours. The sorted
+    pages are cut into runs of ``run_pages`` (in tables of over 200 million pages: a hundred-thousandth of them), and each
+    run also gets the border pages of the runs beside it. So every page meets its nearest URLs, however large its host is,
+    and no task holds a whole host. Only rows that are equal in every column stay together.
     """
     names = [name for name in pages.columns if name not in (html_column, "text")]
+    atomic = [field.name for field in pages.schema if isinstance(field.dataType, T.AtomicType)]
     url = F.coalesce(F.col(url_column), F.lit(""))
     packed = pages.select(
         F.regexp_extract(url, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1).alias("host"),
         F.regexp_extract(url, r"^(?:[^:/?#]+:)?(?://[^/?#]*)?(.*)$", 1).alias("path"),
+        F.xxhash64(*atomic).alias("mark"),
         F.struct(*names).alias("row"),
         F.col(html_column).alias("html"),
     )
+
+    def opening(host: str, path: str, lines: list[tuple[str, int]]) -> str:
+        return "" if host or path else "\n".join(text for text, _ in lines)[:OPENING]
+
+    def open_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "html"):
+                texts = [opening("", "", PageLines.of(html or "")) for html in part.column("html").to_pylist()]
+                yield pa.record_batch([*part.columns[:2], pa.array(texts, pa.string()), part.column("mark")], ["host", "path", "opening", "mark"])
+
+    nameless = (F.col("host") == "") & (F.col("path") == "")
+    named = packed.where(~nameless).select("host", "path", F.lit("").alias("opening"), "mark")
+    unnamed = packed.where(nameless).select("host", "path", "mark", "html")
+    keys = named.union(unnamed.mapInArrow(open_pages, "host string, path string, opening string, mark long"))
+    firsts, lasts = page_runs(keys, max(run_pages, pages.count() // MOST_RUNS))
+
     line = T.StructType([T.StructField("text", T.StringType()), T.StructField("region", T.IntegerType())])
-    parsed = T.StructType([*packed.schema.fields[:3], T.StructField("lines", T.ArrayType(line))])
+    key_fields = T.StructType.fromDDL("run int, own boolean, host string, path string, opening string, mark long").fields
+    parsed = T.StructType([*key_fields, packed.schema["row"], T.StructField("lines", T.ArrayType(line))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("text", pa.string()), ("region", pa.int32())]))
         for batch in batches:
             for part in text_slices(batch, "html"):
-                lines = [[{"text": a, "region": b} for a, b in PageLines.of(html or "")] for html in part.column("html").to_pylist()]
-                kind = pa.list_(pa.struct([("text", pa.string()), ("region", pa.int32())]))
-                yield pa.record_batch([*part.columns[:3], pa.array(lines, kind)], ["host", "path", "row", "lines"])
+                lines = [PageLines.of(html or "") for html in part.column("html").to_pylist()]
+                hosts, paths, marks = (part.column(name).to_pylist() for name in ("host", "path", "mark"))
+                openings = [opening(*page) for page in zip(hosts, paths, lines, strict=True)]
+                sent = []
+                for place, key in enumerate(zip(hosts, paths, openings, marks, strict=True)):
+                    run = bisect_right(firsts, key) - 1
+                    sent.append((place, run, True))
+                    if run > 0 and key == firsts[run]:
+                        sent.append((place, run - 1, False))
+                    if run + 1 < len(firsts) and key == lasts[run]:
+                        sent.append((place, run + 1, False))
+                places, runs, own = zip(*sent, strict=True)
+                whole = pa.record_batch(
+                    [
+                        part.column("host"), part.column("path"), pa.array(openings, pa.string()), part.column("mark"), part.column("row"),
+                        pa.array([[{"text": a, "region": b} for a, b in page] for page in lines], kind),
+                    ],
+                    parsed.names[2:],
+                ).take(pa.array(places))
+                yield pa.record_batch([pa.array(runs, pa.int32()), pa.array(own), *whole.columns], parsed.names)
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("host", "path", "opening", "mark")])
         lines = [[(one["text"], one["region"]) for one in page] for page in table["lines"].to_pylist()]
         plain = [[text for text, _ in page] for page in lines]
-        order = sorted(range(len(lines)), key=lambda place: (table["path"][place].as_py(), plain[place]))
-        texts = [""] * len(lines)
-        for rank, place in enumerate(order):
-            near = [plain[order[other]] for other in (rank - 1, rank + 1) if 0 <= other < len(order)]
-            texts[place] = "\n".join(main_lines(lines[place], near, copy_share))
-        return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())})
-
-    # At most LARGE_HOSTS hosts can hold more pages than this, so they are few enough to broadcast.
-    most = max(group_pages, pages.count() // LARGE_HOSTS)
-    large = packed.groupBy("host").agg(F.ceil(F.count("*") / most).alias("groups")).where("groups > 1")
-    part = F.pmod(F.xxhash64("path"), F.coalesce("groups", F.lit(1)))
-    dealt = packed.mapInArrow(parse, parsed).join(F.broadcast(large), "host", "left").withColumn("part", part)
+        hosts, own = table["host"].to_pylist(), table["own"].to_pylist()
+        texts = []
+        for place in range(len(lines)):
+            near = [plain[other] for other in (place - 1, place + 1) if 0 <= other < len(lines) and hosts[other] == hosts[place]]
+            texts.append("\n".join(main_lines(lines[place], near, copy_share)) if own[place] else None)
+        return pa.table({"row": table["row"], "text": pa.array(texts, pa.string())}).filter(table["own"])
+
     result = T.StructType([packed.schema["row"], T.StructField("text", T.StringType())])
-    compared = dealt.select("host", "part", "path", "row", "lines").groupBy("host", "part").applyInArrow(compare, result)
-    return compared.select("row.*", "text")
+    return packed.mapInArrow(parse, parsed).groupBy("run").applyInArrow(compare, result).select("row.*", "text")

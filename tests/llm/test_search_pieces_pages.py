@@ -112,6 +112,17 @@ def test_text_beside_an_article_stays_unless_neighbours_share_it():
     assert main_lines([("template " * 50, 0), ("Own words", 1)], [["template " * 50, "Others"]], 0.7) == ["Own words"]
 
 
+def test_pages_of_a_large_host_meet_their_nearest_urls(spark):
+    # Made-up pages: sections of three pages with a template each, on one host that is cut into many runs.
+    html = "<p>Section {0} of the site</p><p>Page {1} has words of its own, unlike all others.</p>"
+    rows = [(k, f"http://a/{k // 3:03}/{k % 3}", html.format(k // 3, k)) for k in range(120)]
+    # Without a URL, pages are sorted by how they begin.
+    rows += [(k, None, html.format(k // 3, k)) for k in range(120, 150)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(5)
+    found = {row.page_id: row.text for row in extract_main_text(table, run_pages=4).collect()}
+    assert found == {k: f"Page {k} has words of its own, unlike all others." for k in range(150)}
+
+
 def test_longest_common_lines():
     assert shared_lines(list("xaybzc"), list("abqc")) == {1, 3, 5}
     assert len(shared_lines(list("abcab"), list("cabcb"))) == 4
