@@ -35,12 +35,24 @@ INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in class, id or role that mark furniture, also with a number or as part of a hyphenated name.
+#: Outside content elements, words in class, id or role that mark furniture, also with a number or in a hyphenated name.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|"
     r"promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s\d_-])",
     re.I,
 )
+#: Inside content elements, whole names that mark furniture, also with a number. Parts of names there tell the subject.
+FURNITURE_NAME = re.compile(
+    r"(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|"
+    r"newsletter|notice|popup|promos?|related|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:[_-]?\d+)?",
+    re.I,
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Tags that end an open paragraph without its end tag.
+PARAGRAPH_ENDS = HEADINGS | {
+    "address", "article", "aside", "blockquote", "details", "dialog", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form",
+    "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
 
 
 class PageLines(HTMLParser):
@@ -58,17 +70,41 @@ class PageLines(HTMLParser):
         if text:
             self.lines.append((text, CONTENT if any(main for _, main, _ in self.stack) else OPEN))
 
+    def close_open(self, tag: str, bounds: set[str]) -> None:
+        """End the innermost open ``tag``, unless an element of ``bounds`` was opened after it."""
+        for place in range(len(self.stack) - 1, -1, -1):
+            if self.stack[place][0] == tag:
+                del self.stack[place:]
+            elif self.stack[place][0] not in bounds:
+                continue
+            return
+
+    @staticmethod
+    def marks_furniture(tag: str, attrs: list[tuple[str, str | None]], content: bool) -> bool:
+        if tag in MAIN_TAGS or tag in ("html", "body"):
+            return False
+        given = [(name, value) for name, value in attrs if name in ("class", "id", "role") and value]
+        if not content:
+            return bool(FURNITURE.search(" ".join(value for _, value in given)))
+        # The id of a heading or section is a link target named after its subject.
+        titled = tag == "section" or tag in HEADINGS
+        return any(FURNITURE_NAME.fullmatch(word) for name, value in given if not (titled and name == "id") for word in value.split())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self.flush()
         elif tag == "br":
             self.parts.append(" ")
+        if tag in PARAGRAPH_ENDS:
+            self.close_open("p", {"button", "caption", "object", "td", "template", "th"})
+        if tag == "li":
+            self.close_open("li", {"menu", "ol", "table", "ul"})
         if tag in VOID_TAGS:
             return
         inside = bool(self.stack) and self.stack[-1][2]
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        header = tag == "header" and not any(main for _, main, _ in self.stack)
-        marked = tag not in MAIN_TAGS and tag not in ("html", "body") and bool(FURNITURE.search(names))
+        content = any(main for _, main, _ in self.stack)
+        header = tag == "header" and not content
+        marked = self.marks_furniture(tag, attrs, content)
         if (marked or header or tag in DROPPED_TAGS) and tag in INLINE_TAGS and not inside:
             self.parts.append(" ")
         self.stack.append((tag, tag in MAIN_TAGS, inside or header or marked or tag in DROPPED_TAGS))

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from retention.llm.page_text import extract_main_text, main_lines, shared_lines
+from retention.llm.page_text import PageLines, extract_main_text, main_lines, shared_lines
 from retention.llm.sentence_pieces import PieceTransducer, decode_tokens, encode_texts
 from retention.llm.top_matches import SortedLists, top_matches
 
@@ -123,6 +123,15 @@ def test_pages_of_a_large_host_meet_their_nearest_urls(spark):
     assert found == {k: f"Page {k} has words of its own, unlike all others." for k in range(150)}
 
 
+def test_furniture_inside_articles():
+    # Made-up markup: names that tell a subject, real furniture, and end tags left out.
+    kept = '<section id="related-work">a</section><h2 id="share-prices">b</h2><h2 id="share">c</h2><div class="social-policy">d</div>'
+    gone = '<div class="big share">x</div><div id="comments-2"><p>x</div>'
+    loose = '<p class="notice">x<p>e<ul><li class="ad">x<ul><li>x</ul><li>f</ul><p class="notice">x<h3>g</h3>'
+    lines = PageLines.of(f"<article>{kept}{gone}{loose}</article>")
+    assert lines == [(letter, 1) for letter in "abcdefg"]
+
+
 def test_longest_common_lines():
     assert shared_lines(list("xaybzc"), list("abqc")) == {1, 3, 5}
     assert len(shared_lines(list("abcab"), list("cabcb"))) == 4
