@@ -15,3 +15,12 @@ def test_stages_keep_columns_and_repeat_words_as_asked(spark, sf001):
     assert found.where("text is null or lang is null or size(tokens) = 0").count() == 0
     assert found.join(docs.select("doc_id"), "doc_id", "left_anti").count() == 0
     assert found.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_one_document_of_a_group_stays_without_unique_ids(spark):
+    # Made-up texts: one loaded twice under its id, one without ids, one under two ids, and one that stands alone.
+    texts = {name: " ".join(f"{name}{k}" for k in range(12)) for name in "abcd"}
+    rows = [(1, texts["a"]), (1, texts["a"]), (None, texts["b"]), (None, texts["b"]), (7, texts["c"]), (5, texts["c"]), (None, texts["c"]), (5, texts["d"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, texts["a"]), (None, texts["b"]), (5, texts["c"]), (5, texts["d"])], key=str)
