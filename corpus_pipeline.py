@@ -26,8 +26,12 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language; store the recognised one where ``lang`` is null."""
-    labelled = identify_languages(docs, train_language_model(docs))
+    """Drop documents without a recognisable language; store the recognised one where ``lang`` is null. If no document has a
+    label, there is nothing to recognise languages by, and all texts with a letter stay."""
+    model = train_language_model(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs, model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return labelled.where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retention.llm.sampling import bounded_sample
+from retention.llm.sampling import sample_per_label
 from retention.llm.words import text_slices
 
 UNDETERMINED = "und"
@@ -140,11 +140,12 @@ class ByteLabeller:
         return total
 
     def documents(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Label and its probability for every text; a text without a letter is undetermined."""
+        """Label and its probability for every text; a text without a letter is undetermined, and so is any text if the model
+        knows no language."""
         index: dict[bytes, int] = {}
         words = [(text.lower().encode().split() if text and _LETTER.search(text) else []) for text in texts]
         places = [np.fromiter((index.setdefault(word, len(index)) for word in found), np.int64, len(found)) for found in words]
-        if not index:
+        if not index or not self.labels:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         chances = self.word_chances(list(index))
         labels, scores = [], np.zeros(len(texts))
@@ -160,17 +161,21 @@ def train_language_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang", most_documents: int = 1500,
     most_words: int = 80_000,
 ) -> ByteLabeller:
-    """Fit on words of at most ``most_documents`` labelled documents, chosen by a hash of the id. Every language gives the
-    same number of words, ``most_words`` in all; rarer ones repeat theirs. Rows with a null text or label are left out."""
-    rows = labelled.where(F.col(text_column).isNotNull() & F.col(label_column).isNotNull())
-    sample = bounded_sample(rows, id_column, most_documents).select(F.col(label_column).alias("label"), F.lower(text_column).alias("text"))
+    """Fit on words of about ``most_documents`` labelled documents at most. Every language gives the same number of documents,
+    or all it has, and at least one; they are chosen by a hash. Every language also gives the same number of words,
+    ``most_words`` in all; rarer ones repeat theirs. Rows without a label or a word are left out. Without any labelled text
+    the model knows no language."""
+    worded = F.ltrim(F.col(text_column), F.lit(" \t\n\v\f\r")) != ""
+    rows = labelled.where(worded & F.col(label_column).isNotNull()).select(
+        F.col(label_column).alias("label"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("rank")
+    )
     by_label: dict[str, list[bytes]] = {}
-    for row in sorted(sample.collect()):
+    for row in sorted(sample_per_label(rows, most_documents).select("label", F.lower("text").alias("text")).collect()):
         by_label.setdefault(row.label, []).extend(word[:LONGEST] for word in row.text.encode().split())
-    labels = sorted(label for label, words in by_label.items() if words)
+    labels = sorted(by_label)
     if not labels:
-        raise ValueError("no labelled text to learn languages from")
-    rng, each = np.random.default_rng(0), most_words // len(labels)
+        return ByteLabeller([])
+    rng, each = np.random.default_rng(0), max(1, most_words // len(labels))
     words = [by_label[label][k] for label in labels for k in rng.integers(0, len(by_label[label]), each)]
     model = ByteLabeller(labels)
     model.fit(words, np.repeat(np.arange(len(labels)), each))

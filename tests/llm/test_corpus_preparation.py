@@ -24,3 +24,9 @@ def test_one_document_of_a_group_stays_without_unique_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, texts["a"]), (None, texts["b"]), (5, texts["c"]), (5, texts["d"])], key=str)
+
+
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0

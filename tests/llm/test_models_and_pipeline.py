@@ -49,6 +49,15 @@ def test_odd_texts_have_no_language(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented words for the test: one document in a rare language among 3,000 others, and no label at all.
+    rows = [(k, "lorem ipsum dolor", "la") for k in range(3000)] + [(None, " ", "xx")] * 50 + [(None, "zyx wvu tsr", "xx")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert train_language_model(labelled, most_documents=20, most_words=4000).labels == ["la", "xx"]
+    model = train_language_model(labelled.withColumn("lang", F.lit(None).cast("string")))
+    assert [tuple(row) for row in identify_languages(labelled.limit(1), model).select("lang_pred", "score").collect()] == [("und", 0.0)]
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     found = queries.document_quality(spark, sf01).join(read_table(spark, sf01, "labels"), "doc_id")
     right, rows = found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")), F.count("*")).first()
