@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retention.llm.sampling import sample_per_label
-from retention.llm.words import text_slices
+from retention.llm.words import text_slices, with_texts
 
 UNDETERMINED = "und"
 LONGEST = 24
@@ -186,12 +186,12 @@ def identify_languages(docs: DataFrame, model: ByteLabeller, text_column: str =
     """Add ``lang_pred`` and ``score`` (0 to 1), judged from the whole text. A text that is null or has no letter gets
     ``und`` and 0. Columns of these names are replaced."""
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    packed = docs.select(F.struct(*names).alias("row"), F.col(text_column).alias("text"))
+    packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(with_texts(batch, text_column), "text"):
                 labels, scores = model.documents(part.column("text").to_pylist())
                 yield pa.record_batch({"row": part.column("row"), "lang_pred": pa.array(labels, pa.string()), "score": scores})
 

@@ -24,6 +24,8 @@ from retention.llm.words import WordHashes, grams, mix, text_bytes, text_slices
 from retention.session import durable
 
 BAND_ROWS = 4
+#: Texts signed at once. Every shingle holds two bytes per signature slot meanwhile, so this bounds a worker's memory.
+SKETCHED_BYTES = 1 << 20
 _FULL = np.uint64(2**64 - 1)
 _LEVEL = 0xA24BAED4963EE407
 
@@ -79,13 +81,13 @@ def near_duplicates(
     Bands are as many as leave a pair at the threshold unseen with a chance below one in a million.
     """
     bands = math.ceil(math.log(1e-6) / math.log(1 - (percent / 100) ** BAND_ROWS))
-    hashes = WordHashes()
+    hashes = WordHashes(250_000)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(_LEVEL)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SKETCHED_BYTES):
                 sets = [shingles(text, words, hashes) for text in text_bytes(part.column("text"))]
                 sizes = np.array([len(one) for one in sets], np.int64)
                 owners = np.repeat(np.arange(len(sets)), sizes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retention.llm.sampling import bounded_sample
-from retention.llm.words import WordHashes, grams, text_bytes, text_slices
+from retention.llm.words import WordHashes, grams, text_bytes, text_slices, with_texts
 
 WORD_SLOTS = 1 << 14
 #: Structure and metadata, in the order that ``structure`` gives them.
@@ -124,13 +124,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, text_column: str
     """Add ``score`` (0 to 1, higher for better texts) of every whole text and ``predicted``, 1 from ``least`` on. Null
     texts are scored as empty ones. Columns of these names are replaced."""
     names = [name for name in docs.columns if name not in ("score", "predicted")]
-    packed = docs.select(F.struct(*names).alias("row"), F.col(text_column).alias("text"))
+    packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField("score", T.DoubleType())])
     hashes = WordHashes()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(with_texts(batch, text_column), "text"):
                 scores = [model.score(*model.features(*_raw_features(text, hashes)))[0] for text in text_bytes(part.column("text"))]
                 yield pa.record_batch({"row": part.column("row"), "score": np.array(scores)})
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retention.llm.words import text_slices
+from retention.llm.words import text_slices, with_texts
 
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
@@ -304,13 +304,13 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", token
     """Add the token ids of every whole text (null for a null text, none for an empty one). ``model`` is the content of a
     SentencePiece model file. A column of the result's name is replaced; the others stay as they are."""
     names = [name for name in docs.columns if name != token_column]
-    packed = docs.select(F.struct(*names).alias("row"), F.col(text_column).alias("text"))
+    packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField(token_column, T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)
         for batch in batches:
-            for part in text_slices(batch, "text", 2 << 20):
+            for part in text_slices(with_texts(batch, text_column), "text", 1 << 20):
                 found = transducer.encode(part.column("text").to_pylist())
                 yield pa.record_batch({"row": part.column("row"), token_column: pa.array(found, pa.list_(pa.int32()))})
 
@@ -321,15 +321,16 @@ def decode_tokens(docs: DataFrame, model: bytes, token_column: str = "tokens", t
     """Add the text that token ids stand for (null for null). It equals the encoded text, unless that held the model's own
     space mark. A column of the result's name is replaced; the others stay as they are."""
     names = [name for name in docs.columns if name != text_column]
-    packed = docs.select(F.struct(*names).alias("row"), F.col(token_column).alias("tokens"))
+    packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField(text_column, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model)
         for batch in batches:
+            rows = batch.column("row")
+            tokens = rows.field(token_column)
             for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = [None if ids is None else transducer.decode(ids) for ids in part.column("tokens").to_pylist()]
-                yield pa.record_batch({"row": part.column("row"), text_column: pa.array(found, pa.string())})
+                found = [None if ids is None else transducer.decode(ids) for ids in tokens[start : start + 500].to_pylist()]
+                yield pa.record_batch({"row": rows[start : start + 500], text_column: pa.array(found, pa.string())})
 
     return packed.mapInArrow(decode, schema).select("row.*", text_column)

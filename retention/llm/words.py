@@ -65,6 +65,12 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -
         start = stop
 
 
+def with_texts(batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
+    """A batch of packed rows (``row``) with their texts as ``text`` beside them. So a text comes to Python only once."""
+    rows = batch.column("row")
+    return pa.record_batch({"row": rows, "text": rows.field(column)})
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of every text; null counts as empty."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
