@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.llm.chat import format_conversations, formatted_text, read_turns, trained_text
+from retention.llm.divergence import source_divergence
 from retention.llm.language import identify_languages, train_language_model
 from retention.llm.mixing import mix_sources
 from retention.llm.near_duplicates import near_duplicates
@@ -17,7 +18,9 @@ from retention.llm.quality_rules import judge_quality
 from retention.llm.repeated_passages import remove_repeated_passages, words_digest
 from retention.llm.sampling import id_remainder
 from retention.llm.sentence_pieces import decode_tokens, encode_texts
+from retention.llm.shards import assign_shards, number_rows
 from retention.llm.top_matches import top_matches
+from retention.session import durable
 from retention.sources.tables import read_table
 
 
@@ -107,3 +110,19 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document among eight, its place there, and where it goes if a ninth shard is added. Texts are read
+    once: their sizes and checksums are stored, and the rest works on these."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(content) + 1).cast("long").alias("size"), F.crc32(content).alias("text_crc32")
+    )
+    placed = number_rows(assign_shards(durable(docs), 8), "shard", ["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How unlike the sources of each language are, and the terms that each source overuses."""
+    return source_divergence(read_table(spark, root, "documents"))
