@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,12 +23,12 @@ from retention.llm.words import text_slices
 from retention.session import durable
 
 SHARD_TERMS = 250_000
-#: Shards that are sent to the workers at once, about 50 MB. Larger vocabularies take several passes over the texts.
-SHARDS_AT_ONCE = 8
+#: Terms whose hashes are sent to the workers at once, about 50 MB. Larger vocabularies take several passes over the texts.
+TERMS_AT_ONCE = 2_000_000
 #: Counters that a worker holds at once (8 bytes each); beyond that, the source counted longest is passed on.
 HELD_COUNTERS = 8_000_000
 #: Cells of a source-by-term table compared in one task.
-TABLE_CELLS = 4_000_000
+TABLE_CELLS = 250_000
 
 SCALE, SMOOTHING = 1_000_000_000, 5
 
@@ -51,14 +52,9 @@ def split_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return rows[real], numbers[real].astype(np.int64), distinct
 
 
-def term_keys(langs: pa.Array, terms: pa.Array) -> pa.Array:
-    """A language and one of its terms as one key. No term holds a zero byte, so the last one parts them."""
-    return pc.binary_join_element_wise(langs, terms, b"\0")
-
-
 def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text", 4 << 20):
+        for part in text_slices(batch, "text"):
             # A copy of its own: a slice would refer to the texts of the whole batch.
             yield pa.Table.from_batches([part]).take(pa.array(np.arange(part.num_rows))).combine_chunks().to_batches()[0]
 
@@ -85,46 +81,49 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def hash_terms(kept: DataFrame, shards: int) -> DataFrame:
-    """A perfect hash per shard over the pairs ``(lang, term)``."""
+    """Perfect hashes of the terms of every language, in so many shards each."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = term_keys(batch.column("lang").cast(pa.binary()), batch.column("term"))
-            yield pa.record_batch({"shard": shard_numbers(keys, shards), "key": keys})
+            yield pa.record_batch([batch.column("lang"), shard_numbers(batch.column("term"), shards), batch.column("term")], ["lang", "shard", "term"])
 
     def build(table: pa.Table) -> pa.Table:
-        made = PerfectHash.build(table["key"].combine_chunks())
-        one = {"shard": [table["shard"][0].as_py()], "seed": [made.seed], "levels": [made.levels], "keys": [made.keys.to_pylist()]}
-        return pa.table(one, pa.schema([("shard", pa.int64()), ("seed", pa.int64()), ("levels", pa.list_(pa.binary())), ("keys", pa.list_(pa.binary()))]))
+        made = PerfectHash.build(table["term"].combine_chunks())
+        columns = {"seed": pa.array([made.seed], pa.int64()), "levels": pa.array([made.levels], pa.list_(pa.binary())), "terms": pa.array([made.keys.to_pylist()], pa.list_(pa.binary()))}
+        return pa.table({"lang": table["lang"][:1], "shard": table["shard"][:1], **columns})
 
-    dealt = kept.select("lang", "term").mapInArrow(deal, "shard long, key binary")
-    return dealt.groupBy("shard").applyInArrow(build, "shard long, seed long, levels array<binary>, keys array<binary>")
+    dealt = kept.select("lang", "term").mapInArrow(deal, "lang string, shard long, term binary")
+    return dealt.groupBy("lang", "shard").applyInArrow(build, "lang string, shard long, seed long, levels array<binary>, terms array<binary>")
 
 
-def count_by_source(docs: DataFrame, hashes: DataFrame, shards: int) -> DataFrame:
+def count_by_source(docs: DataFrame, hashes: DataFrame, shards: int, rounds: int) -> DataFrame:
     """``(lang, source, slot, count)``: how often each kept term occurs in each source that has it."""
-    context = docs.sparkSession.sparkContext
-    counted = docs.sparkSession.createDataFrame([], "lang string, source string, slot long, count long")
-    for first in range(0, shards, SHARDS_AT_ONCE):
-        rows = hashes.where(F.col("shard").between(first, first + SHARDS_AT_ONCE - 1)).collect()
-        if not rows:
-            continue
-        held = {row.shard: PerfectHash(row.seed, [bytes(bits) for bits in row.levels], pa.array(map(bytes, row["keys"]), pa.binary())) for row in rows}
-        counted = counted.union(_recount(docs, context.broadcast(ShardedHash(shards, held))))
-    return counted.groupBy("lang", "source", "slot").agg(F.sum("count").alias("count"))
-
-
-def _recount(docs: DataFrame, shared) -> DataFrame:
+    spark = docs.sparkSession
+    found = spark.createDataFrame([], "lang string, source string, slots array<long>, counts array<long>")
+    for number in range(rounds):
+        held: dict[str, dict[int, PerfectHash]] = {}
+        for row in hashes.where(F.pmod(F.xxhash64("lang", "shard"), F.lit(rounds)) == number).collect():
+            terms = pa.array(map(bytes, row.terms), pa.binary())
+            held.setdefault(row.lang, {})[row.shard] = PerfectHash(row.seed, [bytes(bits) for bits in row.levels], terms)
+        if held:
+            index = {lang: ShardedHash(shards, own) for lang, own in held.items()}
+            found = found.union(_recount(docs, spark.sparkContext.broadcast(index)))
+    each = found.select("lang", "source", F.explode(F.arrays_zip("slots", "counts")).alias("one"))
+    return each.groupBy("lang", "source", F.col("one.slots").alias("slot")).agg(F.sum("one.counts").alias("count"))
+
+
+def _recount(docs: DataFrame, shared: Broadcast[dict[str, ShardedHash]]) -> DataFrame:
+    """Packed counts of every source. A worker holds an array of counters for each source, one for every term of the language."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        slots = len(index.numbers)
-        counters: dict[tuple[str, str], np.ndarray] = {}
+        index, counters = shared.value, {}
 
-        def passed_on(group: tuple[str, str]) -> pa.RecordBatch:
-            found = counters.pop(group)
-            some = np.flatnonzero(found)
-            lang, source = (pa.array([name] * len(some), pa.string()) for name in group)
-            return pa.record_batch({"lang": lang, "source": source, "slot": index.numbers[some], "count": found[some]})
+        def passed_on() -> pa.RecordBatch:
+            lang, source = group = next(iter(counters))
+            counts = counters.pop(group)
+            some = np.flatnonzero(counts)
+            packed = {"slots": index[lang].numbers[some], "counts": counts[some]}
+            return pa.record_batch({"lang": [lang], "source": [source], **{name: pa.array([values], pa.list_(pa.int64())) for name, values in packed.items()}})
 
         for part in _text_parts(batches):
             rows, terms, distinct = split_terms(part.column("text"))
@@ -132,19 +131,24 @@ def _recount(docs: DataFrame, shared) -> DataFrame:
             own = [names.setdefault(pair, len(names)) for pair in zip(part.column("lang").to_pylist(), part.column("source").to_pylist(), strict=True)]
             pairs, times = np.unique(np.array(own, np.int64)[rows] * len(distinct) + terms, return_counts=True)
             groups, terms = np.divmod(pairs, max(1, len(distinct)))
-            langs = pa.array([lang.encode() for lang, _ in names], pa.binary())
-            found = index.find(term_keys(langs.take(pa.array(groups)), distinct.take(pa.array(terms))))
-            for group, number in names.items():
-                mine = (groups == number) & (found >= 0)
-                if group not in counters:
-                    if (len(counters) + 1) * slots > HELD_COUNTERS and counters:
-                        yield passed_on(next(iter(counters)))
-                    counters[group] = np.zeros(slots, np.int64)
-                counters[group][found[mine]] += times[mine]
+            starts = np.searchsorted(groups, np.arange(len(names) + 1))
+            for lang in {lang for lang, _ in names} & index.keys():
+                mine = [(group, slice(starts[number], starts[number + 1])) for group, number in names.items() if group[0] == lang]
+                slots = np.full(len(distinct), -1, np.int64)
+                asked = np.unique(np.concatenate([terms[place] for _, place in mine]))
+                slots[asked] = index[lang].find(distinct.take(pa.array(asked)))
+                for group, place in mine:
+                    if group not in counters:
+                        size = len(index[lang].numbers)
+                        while counters and size + sum(map(len, counters.values())) > HELD_COUNTERS:
+                            yield passed_on()
+                        counters[group] = np.zeros(size, np.int64)
+                    kept = slots[terms[place]] >= 0
+                    counters[group][slots[terms[place]][kept]] += times[place][kept]
         while counters:
-            yield passed_on(next(iter(counters)))
+            yield passed_on()
 
-    return docs.mapInArrow(count, "lang string, source string, slot long, count long")
+    return docs.mapInArrow(count, "lang string, source string, slots array<long>, counts array<long>")
 
 
 def _share(count: Column, total: Column) -> Column:
@@ -171,11 +175,12 @@ def source_divergence(
     read = [F.coalesce(F.col(column), F.lit("")).alias(name) for name, column in (("lang", lang_column), ("source", source_column), ("text", text_column))]
     docs = docs.select(*read)
     kept = durable(document_counts(docs).where(F.col("docs") >= least_documents))
-    shards = kept.count() // SHARD_TERMS + 1
+    distinct = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    most, terms = distinct.agg(F.coalesce(F.max("terms"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
+    shards = most // SHARD_TERMS + 1
     hashes = durable(hash_terms(kept, shards))
-    counts = durable(count_by_source(docs, hashes, shards))
+    counts = durable(count_by_source(docs, hashes, shards, terms // TERMS_AT_ONCE + 1))
 
-    distinct = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("found"))
     total = (F.coalesce("found", F.lit(0)) + SMOOTHING * F.coalesce("terms", F.lit(0))).alias("total")
     groups = docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(distinct, "lang", "left")
@@ -190,10 +195,10 @@ def source_divergence(
     totals = whole.groupBy("lang").agg(F.sum("count").alias("found")).join(distinct, "lang").select("lang", total)
     usual = whole.join(totals, "lang").select("lang", "slot", _share(F.col("count"), F.col("total")).alias("usual"))
     over = shares.join(usual, ["lang", "slot"]).where("share > usual").select("lang", "source", "slot", F.expr("share - usual").alias("value"))
-    names = hashes.select("shard", F.posexplode("keys").alias("place", "key")).select(
-        F.expr("shiftleft(shard, 32) + place").alias("slot"), F.substring_index(F.col("key").cast("string"), "\0", -1).alias("item")
+    names = hashes.select("lang", "shard", F.posexplode("terms").alias("place", "term")).select(
+        "lang", F.expr("shiftleft(shard, 32) + place").alias("slot"), F.col("term").cast("string").alias("item")
     )
-    terms = over.join(names, "slot").withColumn("part", F.lit("term")).select(*columns).where(F.col("rank") <= most_terms)
+    terms = over.join(names, ["lang", "slot"]).withColumn("part", F.lit("term")).select(*columns).where(F.col("rank") <= most_terms)
     return pairs.union(terms)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retention.llm.sampling import sample_per_label
-from retention.llm.words import text_slices, with_texts
+from retention.llm.words import bound_batches, text_slices, with_texts
 
 UNDETERMINED = "und"
 LONGEST = 24
+#: Words whose probabilities a worker remembers; when there are more, it starts over.
+REMEMBERED_WORDS = 200_000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -82,6 +85,11 @@ class ByteLabeller:
         self.labels = labels
         self.readers = [GatedReader(hidden, rng), GatedReader(hidden, rng)]
         self.out = rng.normal(0, 0.1, (2 * hidden + 1, len(labels))).astype(np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.chances = np.zeros((0, len(self.labels)), np.float32)
 
     def _label(self, codes: np.ndarray, lengths: np.ndarray, keep: bool = False) -> tuple:
         """Probabilities (length x words x labels), 0 behind a word's end."""
@@ -142,12 +150,16 @@ class ByteLabeller:
     def documents(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Label and its probability for every text; a text without a letter is undetermined, and so is any text if the model
         knows no language."""
-        index: dict[bytes, int] = {}
+        if not self.labels:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        index, before = self.known, len(self.known)
         words = [(text.lower().encode().split() if text and _LETTER.search(text) else []) for text in texts]
         places = [np.fromiter((index.setdefault(word, len(index)) for word in found), np.int64, len(found)) for found in words]
-        if not index or not self.labels:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        chances = self.word_chances(list(index))
+        if len(index) > before:
+            self.chances = np.concatenate((self.chances, self.word_chances(list(islice(index, before, None)))))
+        chances = self.chances
         labels, scores = [], np.zeros(len(texts))
         for row, own in enumerate(places):
             total = chances[own].sum(axis=0, dtype=np.float64)
@@ -186,12 +198,13 @@ def identify_languages(docs: DataFrame, model: ByteLabeller, text_column: str =
     """Add ``lang_pred`` and ``score`` (0 to 1), judged from the whole text. A text that is null or has no letter gets
     ``und`` and 0. Columns of these names are replaced."""
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
+    bound_batches(docs.sparkSession)
     packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(with_texts(batch, text_column), "text"):
+            for part in text_slices(with_texts(batch, text_column), "text", 1 << 20):
                 labels, scores = model.documents(part.column("text").to_pylist())
                 yield pa.record_batch({"row": part.column("row"), "lang_pred": pa.array(labels, pa.string()), "score": scores})
 

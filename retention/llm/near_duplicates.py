@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from retention.llm.buckets import SCATTERED, bucket_count, flat, narrow, scatter
 from retention.llm.components import components
-from retention.llm.words import WordHashes, grams, mix, text_bytes, text_slices
+from retention.llm.words import WordHashes, bound_batches, grams, mix, text_bytes, text_slices
 from retention.session import durable
 
 BAND_ROWS = 4
@@ -82,6 +82,7 @@ def near_duplicates(
     """
     bands = math.ceil(math.log(1e-6) / math.log(1 - (percent / 100) ** BAND_ROWS))
     hashes = WordHashes(250_000)
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def near_duplicates(
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SKETCHED_BYTES):
                 sets = [shingles(text, words, hashes).tobytes() for text in text_bytes(part.column("text"))]
                 yield pa.record_batch({"id": part.column("id"), "keys": pa.array(sets, pa.binary())})
 

@@ -19,6 +19,8 @@ def key_hashes(keys: pa.Array, seed: int) -> np.ndarray:
 
 def shard_numbers(keys: pa.Array, shards: int) -> np.ndarray:
     """The shard that each key belongs to when there are so many."""
+    if shards == 1:
+        return np.zeros(len(keys), np.int64)
     return (key_hashes(keys, _SHARD_SEED) % np.uint64(shards)).astype(np.int64)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retention.llm.words import text_slices, with_texts
+from retention.llm.words import bound_batches, text_slices, with_texts
 
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
@@ -304,6 +304,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", token
     """Add the token ids of every whole text (null for a null text, none for an empty one). ``model`` is the content of a
     SentencePiece model file. A column of the result's name is replaced; the others stay as they are."""
     names = [name for name in docs.columns if name != token_column]
+    bound_batches(docs.sparkSession)
     packed = docs.select(F.struct(*names).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField(token_column, T.ArrayType(T.IntegerType()))])
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -65,6 +66,12 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -
         start = stop
 
 
+def bound_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """Let this session hand rows to Python in batches of about ``most_bytes``. Spark's own bound, 64 MB, is held several times
+    over by an executor's JVM and its Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 def with_texts(batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
     """A batch of packed rows (``row``) with their texts as ``text`` beside them. So a text comes to Python only once."""
     rows = batch.column("row")

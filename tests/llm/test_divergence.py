@@ -63,7 +63,7 @@ def test_equals_plain_version(spark):
 
 
 def test_small_shards_blocks_and_counters_give_the_same(spark, monkeypatch):
-    for name, value in (("SHARD_TERMS", 3), ("SHARDS_AT_ONCE", 2), ("HELD_COUNTERS", 10), ("TABLE_CELLS", 8)):
+    for name, value in (("SHARD_TERMS", 3), ("TERMS_AT_ONCE", 5), ("HELD_COUNTERS", 10), ("TABLE_CELLS", 8)):
         monkeypatch.setattr(divergence, name, value)
     rows = random_rows()
     assert compared(spark, rows, 3) == plain(rows, 3)
