@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from retention.llm.words import release_memory
+
 SCATTERED = "bucket long, owner long, keys binary"
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -32,6 +34,7 @@ def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def flat(column: pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """All packed numbers of a binary column in one array, and how many each row holds."""
+    release_memory()
     parts = column.to_pylist()
     values = np.frombuffer(b"".join(parts), dtype).astype(np.uint64)
     return values, np.fromiter(map(len, parts), np.int64, len(parts)) // np.dtype(dtype).itemsize

@@ -25,7 +25,7 @@ from retention.session import durable
 
 BAND_ROWS = 4
 #: Texts signed at once. Every shingle holds two bytes per signature slot meanwhile, so this bounds a worker's memory.
-SKETCHED_BYTES = 1 << 20
+SKETCHED_BYTES = 1 << 19
 _FULL = np.uint64(2**64 - 1)
 _LEVEL = 0xA24BAED4963EE407
 

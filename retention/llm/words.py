@@ -64,6 +64,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
 
 
 def bound_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
@@ -72,6 +73,12 @@ def bound_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
 
 
+def release_memory() -> None:
+    """Give memory that Arrow has freed but holds back to the system. A worker waiting for its next task keeps it otherwise, and
+    an executor has several such workers."""
+    pa.default_memory_pool().release_unused()
+
+
 def with_texts(batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
     """A batch of packed rows (``row``) with their texts as ``text`` beside them. So a text comes to Python only once."""
     rows = batch.column("row")
