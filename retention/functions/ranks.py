@@ -119,7 +119,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[fl
     )
     pos = F.col("q") * (F.col("n") - F.lit(1)).cast("double")
     lo, hi = F.floor(pos), F.ceil(pos)
-    quantile = F.when(lo == hi, F.col("_lo")).otherwise(
+    quantile = F.when((lo == hi) | (F.col("_lo") == F.col("_hi")), F.col("_lo")).otherwise(
         (hi.cast("double") - pos) * F.col("_lo") + (pos - lo.cast("double")) * F.col("_hi")
     )
     return found.select(*groups, "q", quantile.alias("quantile"), "n")

@@ -87,6 +87,22 @@ class CleaningModel:
             "HasCrCard", "IsActiveMember", *([] if "Exited" not in df.columns else ["Exited"]))
 
 
+MATRIX_FEATURES = ["CreditScore", "Geography", "Gender", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard",
+                   "IsActiveMember", "EstimatedSalary"]
+
+
+def category_codes(filled: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The distinct values of each column in alphabetical order; a value's place is its code."""
+    found = filled.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
+    return {c: list(found[c]) for c in columns}
+
+
+def encoded(filled: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
+    """Replace categories by their codes. A value without a code becomes null."""
+    code = lambda c: F.array_position(F.array(*[F.lit(v) for v in codes[c]]).cast("array<string>"), F.col(c)).cast("int") - 1
+    return filled.withColumns({c: F.nullif(code(c), F.lit(-1)) for c in codes})
+
+
 def _mode(df: DataFrame, c: str, default):
     top = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(
         F.col("n").desc(), F.col(c).asc()).limit(1).collect()

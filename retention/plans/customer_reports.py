@@ -10,6 +10,7 @@ from retention.operators import quality as qa
 from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
+from retention.sources.files import read_csv
 from retention.sources.tables import CUSTOMER_SCHEMA
 
 
@@ -130,7 +131,7 @@ def check_processed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_customers(spark: SparkSession, root: str, stage: str | None = None) -> DataFrame:
-    """Run the load checks; write the interim stage (and its null counts) only when no error check fails."""
+    """Run the load checks; write the null counts, and the interim stage only when no error check fails."""
     utc(spark)
     raw = cs.raw_customers(spark, root)
     if not qa.schema_issues(raw):
@@ -141,12 +142,20 @@ def ingest_customers(spark: SparkSession, root: str, stage: str | None = None) -
     checks = qa.ingest_checks(raw).cache()
     failed = checks.where("severity = 'error' AND NOT passed").count()
     target = stage or state_path(spark, "stages", "interim_customers", root=root)
+    qa.null_counts(raw).write.mode("overwrite").parquet(target + "_null_counts")
     if failed == 0:
         raw.write.mode("overwrite").parquet(target)
-        qa.null_counts(raw).write.mode("overwrite").parquet(target + "_null_counts")
     return checks
 
 
+def load_customer_csv(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
+    """Load the customer CSV files of a folder, each in its own encoding, with the declared types, and store them as the raw
+    stage. A missing folder raises."""
+    target = stage or state_path(spark, "stages", "raw_customers", root=folder)
+    read_csv(spark, folder, CUSTOMER_SCHEMA).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # Reference SQL (DuckDB) used to test the jobs above.
 CUSTOMERS_SQL = """
 SELECT * REPLACE (

@@ -86,11 +86,11 @@ def _engineered(spark, root):
 
 
 def feature_summary(spark: SparkSession, root: str) -> DataFrame:
-    """One row per engineered column: the family of the step that made it, and its rank by ANOVA F
+    """One row per engineered column: the family that a fragment of its name tells, and its rank by ANOVA F
     among all numeric features (top ten flagged), with the column counts before and after."""
-    base, wide, numeric, families = _engineered(spark, root)
+    base, wide, numeric, made = _engineered(spark, root)
     scores = se.anova_scores(se.complete_cases(wide, numeric), numeric)
-    names = spark.createDataFrame(list(families.items()), "column string, family string")
+    names = spark.createDataFrame([(name, fe.name_family(name)) for name in made], "column string, family string")
     return names.join(scores.withColumnRenamed("feature", "column"), "column", "left").select(
         "column", "family", "f_score",
         F.col("rank").alias("rank"), F.coalesce(F.col("rank") <= 10, F.lit(False)).alias("top_ten"),

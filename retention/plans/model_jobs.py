@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.operators import quality as qa
@@ -26,7 +27,9 @@ from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
 from retention.sources import logs
+from retention.sources.tables import read_or_empty
 
+CALIBRATION_FOLDS = 3
 MODEL_KINDS = ["logistic", "forest", "boosted"]
 BUNDLE_VERSION = "2.1.0"
 
@@ -55,6 +58,27 @@ def clean_customers(spark: SparkSession, root: str, stage: str | None = None) ->
     return spark.read.parquet(target)
 
 
+def training_matrix(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Complete rows for tree models: nulls filled as in ``clean_customers``, own units kept, categories as codes. The codes, the
+    feature order and the fitted fills are saved beside the matrix, so that scoring encodes alike (``encode_for_scoring``)."""
+    df = tr.compact(_labelled(spark, root))
+    prep = tr.fit_cleaning(df)
+    filled = prep.filled(df)
+    codes = tr.category_codes(filled, ["Geography", "Gender"])
+    target = out_root or state_path(spark, "training_matrix", root=root)
+    saved = json.dumps({"features": tr.MATRIX_FEATURES, "codes": codes, "preparation": prep.to_json()})
+    spark.createDataFrame([(saved,)], "encoding string").coalesce(1).write.mode("overwrite").json(f"{target}/encoding")
+    tr.encoded(filled, codes).select("CustomerId", *tr.MATRIX_FEATURES, "Exited").write.mode("overwrite").parquet(f"{target}/rows")
+    return spark.read.parquet(f"{target}/rows")
+
+
+def encode_for_scoring(customers: DataFrame, matrix_root: str) -> DataFrame:
+    """Encode customers as the training matrix stored at ``matrix_root`` was, in its feature order."""
+    saved = json.loads(customers.sparkSession.read.json(f"{matrix_root}/encoding").first()["encoding"])
+    filled = tr.CleaningModel.from_json(saved["preparation"]).filled(customers)
+    return tr.encoded(filled, saved["codes"]).select("CustomerId", *saved["features"])
+
+
 def stratified_split(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     return tr.stratified_split(_labelled(spark, root), test_size, seed).select("CustomerId", "Exited", "part")
 
@@ -82,8 +106,10 @@ def cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 4
     return spark.createDataFrame(out, "fold int, customers bigint, auc double, auc_std double")
 
 
-def _split_prepared(spark, root, seed=42):
-    df = tr.compact(tr.stratified_split(_labelled(spark, root), 0.2, seed))
+def _split_prepared(spark, root, seed=42, unseen=None):
+    """Training part, test part and fitted preparation; customers where ``unseen`` holds are in neither part."""
+    people = _labelled(spark, root) if unseen is None else _labelled(spark, root).where(~unseen)
+    df = tr.compact(tr.stratified_split(people, 0.2, seed))
     train, test = df.where("part = 'train'"), df.where("part = 'test'")
     prep = tr.fit_cleaning(train)
     return train, test, prep
@@ -127,25 +153,27 @@ def _platt(folds: list[tr.Fold], models: list) -> list[tuple[float, float]]:
     return tr.in_parallel([lambda f=f, m=m: one(f, m) for f, m in zip(folds, models)])
 
 
-def _calibrated(customers: DataFrame, folds: list[tr.Fold], models: list, maps: list[tuple[float, float]]) -> DataFrame:
+def _calibrated(customers: DataFrame, preps: list[tr.CleaningModel], models: list, maps: list[tuple[float, float]]) -> DataFrame:
     """``calibrated_probability`` per customer: the mean of the folds' mapped scores."""
     result = None
-    for fold, model, (slope, intercept) in zip(folds, models, maps):
+    for prep, model, (slope, intercept) in zip(preps, models, maps):
         mapped = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(slope) * F.col("probability") + F.lit(intercept))))
-        scored = tr.probability(model, tr.assemble(fold.prep.transform(customers))).select("CustomerId", mapped.alias("_c"))
+        scored = tr.probability(model, tr.assemble(prep.transform(customers))).select("CustomerId", mapped.alias("_c"))
         result = scored if result is None else result.unionByName(scored)
     return result.groupBy("CustomerId").agg(F.avg("_c").alias("calibrated_probability"))
 
 
-def calibrate_model(spark: SparkSession, root: str, kind: str = "logistic") -> DataFrame:
-    """Sigmoid (Platt) calibration over three folds of the training part, scored on the test part."""
+def calibrate_model(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
+    """Sigmoid (Platt) calibration over three folds of the training part, scored on the test part. The model is of the kind
+    that the saved bundle has, unless ``kind`` names another."""
+    kind = kind or _bundle(spark, root, None)[2]["kind"]
     train, test, prep = _split_prepared(spark, root)
     model = tr.fit_model(kind, tr.assemble(prep.transform(train)))
     raw = tr.probability(model, tr.assemble(prep.transform(test))).select(
         "CustomerId", "Exited", F.col("probability").alias("raw_probability"))
-    folds = tr.prepared_folds(train, 3, 42)
+    folds = tr.prepared_folds(train, CALIBRATION_FOLDS, 42)
     models = tr.fold_models(folds, kind)
-    return raw.join(_calibrated(test, folds, models, _platt(folds, models)), "CustomerId")
+    return raw.join(_calibrated(test, [fold.prep for fold in folds], models, _platt(folds, models)), "CustomerId")
 
 
 # Small tuning grids for routine training; the full grids are far costlier.
@@ -212,12 +240,46 @@ def tune_models(spark: SparkSession, root: str, grids: dict | None = None, folds
     return spark.createDataFrame(rows, schema)
 
 
-def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
+def _new_bundle_path(spark, root):
+    return state_path(spark, "bundles", uuid.uuid4().hex, root=root)
+
+
+def _bundle_history(spark, root):
+    path = state_path(spark, "bundle_history", root=root)
+    return path, read_or_empty(spark, path, "number long, path string, replaced string")
+
+
+def current_bundle(spark: SparkSession, root: str) -> str | None:
+    """Folder of the bundle that scoring uses; None if there is none yet."""
+    return _bundle_history(spark, root)[1].agg(F.max_by("path", "number")).first()[0]
+
+
+def use_bundle(spark: SparkSession, root: str, path: str) -> None:
+    """Let scoring use the bundle at ``path`` from now on. The one before stays where it is and is noted, so it can come back."""
+    history, known = _bundle_history(spark, root)
+    number = known.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    row = spark.createDataFrame([(number, path, current_bundle(spark, root))], known.schema)
+    row.coalesce(1).write.mode("append").parquet(history)
+
+
+def restore_bundle(spark: SparkSession, root: str) -> str:
+    """Go back to the bundle that the current one replaced; raises if there is none."""
+    replaced = _bundle_history(spark, root)[1].agg(F.max_by("replaced", "number")).first()[0]
+    if replaced is None:
+        raise LookupError("the current bundle replaced none")
+    use_bundle(spark, root, replaced)
+    return replaced
+
+
+def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None, unseen: Column | None = None) -> DataFrame:
     """Fit logistic, forest and boosted models on a stratified split, compare them, and save the best
-    (by test AUC) as a scoring bundle, with curves and a calibrated variant beside it."""
-    train, test, prep = _split_prepared(spark, root)
-    target = bundle or state_path(spark, "bundle", root=root)
-    tuning_folds = tr.prepared_folds(train, 3, 42)
+    (by test AUC) as a scoring bundle, with curves and a calibrated variant beside it.
+
+    Without ``bundle`` the bundle gets a folder of its own and goes live when it is complete. Customers where ``unseen`` holds
+    take no part."""
+    train, test, prep = _split_prepared(spark, root, unseen=unseen)
+    target = bundle or _new_bundle_path(spark, root)
+    tuning_folds = tr.prepared_folds(train, CALIBRATION_FOLDS, 42)
     cv_folds = tr.prepared_folds(train, 5, 42)
     train_ready = tr.assemble(prep.transform(train)).cache()
     test_ready = tr.assemble(prep.transform(test)).cache()
@@ -253,9 +315,37 @@ def train_churn_model(spark: SparkSession, root: str, bundle: str | None = None)
                                   "auc double, cv_auc_mean double, cv_auc_std double, best boolean")
     report.coalesce(1).write.mode("overwrite").json(f"{target}_evaluation")
     _save_calibrated(spark, test, kind, fitted[kind], tuning_folds, target)
+    if bundle is None:
+        use_bundle(spark, root, target)
     return report
 
 
+def retrain_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train a challenger and let it replace the scoring bundle only if it ranks unseen customers better than the deployed model.
+
+    The deployed model is the version of the latest log row. Both are judged on the labelled customers whose id is divisible
+    by five and whom that version has scored; the challenger never sees these ids in training."""
+    held_out = F.pmod(F.col("CustomerId"), F.lit(5)) == 0
+    log = logs.predictions(spark, root, distinct=False)
+    latest = F.struct("ts", "id")
+    champion = log.agg(F.max_by("model_version", latest)).first()[0]
+    scored = log.where((F.col("model_version") == F.lit(champion)) & F.col("churn_probability").isNotNull()).groupBy(
+        F.col("customer_id").alias("CustomerId")).agg(F.max_by("churn_probability", latest).alias("champion"))
+    tested = tr.compact(_labelled(spark, root).where(held_out).join(scored, "CustomerId"))
+    path = _new_bundle_path(spark, root)
+    train_churn_model(spark, root, path, unseen=held_out)
+    model, prep, _ = tr.load_bundle(spark, path)
+    challenger = tr.probability(model, tr.assemble(prep.transform(tested))).select("Exited", F.col("probability").alias("churn_probability"))
+    champion_auc = auc_by(tested.select("Exited", F.col("champion").alias("churn_probability"))).first()["auc"]
+    challenger_auc = auc_by(challenger).first()["auc"]
+    promoted = champion_auc is not None and challenger_auc is not None and challenger_auc > champion_auc
+    if promoted:
+        use_bundle(spark, root, path)
+    return tested.agg(F.count("*").alias("customers"), F.count_if(F.col("Exited") == 1).alias("churners")).select(
+        F.lit(champion).alias("champion_version"), "customers", "churners", F.lit(champion_auc).cast("double").alias("champion_auc"),
+        F.lit(challenger_auc).cast("double").alias("challenger_auc"), F.lit(promoted).alias("promoted"))
+
+
 def _save_calibrated(spark, test, kind, fitted, folds, target) -> None:
     """Save the calibrated variant beside the bundle: a bundle per tuning fold with its sigmoid map among the metrics, and
     raw and calibrated probabilities of the test part."""
@@ -265,18 +355,68 @@ def _save_calibrated(spark, test, kind, fitted, folds, target) -> None:
         tr.save_bundle(spark, f"{target}_calibrated_models/fold={fold.index}", kind, model, fold.prep, BUNDLE_VERSION,
                        {"slope": slope, "intercept": intercept})
     raw = scored.withColumnRenamed("churn_probability", "raw_probability")
-    raw.join(_calibrated(test, folds, models, maps), "CustomerId").write.mode("overwrite").parquet(f"{target}_calibrated")
+    raw.join(_calibrated(test, [fold.prep for fold in folds], models, maps), "CustomerId").write.mode("overwrite").parquet(f"{target}_calibrated")
 
 
-def _bundle(spark, root, bundle):
-    path = bundle or state_path(spark, "bundle", root=root)
+def _bundle_path(spark, root, bundle):
+    """The given or current bundle's folder. If there is no bundle yet, one is trained."""
+    path = bundle or current_bundle(spark, root)
     try:
-        return tr.load_bundle(spark, path)
+        if path:
+            spark.read.json(f"{path}/meta")
+            return path
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        train_churn_model(spark, root, path)
-        return tr.load_bundle(spark, path)
+    train_churn_model(spark, root, path)
+    return path or current_bundle(spark, root)
+
+
+def _bundle(spark, root, bundle):
+    return tr.load_bundle(spark, _bundle_path(spark, root, bundle))
+
+
+def calibrated_probabilities(spark: SparkSession, customers: DataFrame, bundle: str) -> DataFrame:
+    """``CustomerId`` and ``calibrated_probability`` by the calibrated models saved beside a bundle; nothing is fitted."""
+    models, preps, metas = zip(*[tr.load_bundle(spark, f"{bundle}_calibrated_models/fold={fold}") for fold in range(CALIBRATION_FOLDS)])
+    return _calibrated(customers, list(preps), list(models), [(meta["metrics"]["slope"], meta["metrics"]["intercept"]) for meta in metas])
+
+
+def churn_forecast(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
+    """Customers and balance that each country stands to lose, by the saved calibrated model."""
+    path = _bundle_path(spark, root, bundle)
+    utc(spark)
+    people = cs.customers(spark, root)
+    country = F.coalesce(tr.tidy_valid("Geography", tr.VALID_GEOGRAPHY), F.lit("Other"))
+    balances = people.select("CustomerId", country.alias("country"), F.coalesce("Balance", F.lit(0.0)).alias("balance"))
+    scored = balances.join(calibrated_probabilities(spark, people, path), "CustomerId")
+    return scored.groupBy("country").agg(
+        F.count("*").alias("customers"), F.sum("calibrated_probability").alias("expected_churners"), F.sum("balance").alias("balance"),
+        F.sum(F.col("calibrated_probability") * F.col("balance")).alias("balance_at_risk"))
+
+
+def _evenly(low: float, high: float, points: int = 50) -> list[float]:
+    return [low + (high - low) * k / (points - 1) for k in range(points)]
+
+
+#: Values tried for each input: the range that the scoring service accepts or commonly sees.
+VARIED_INPUTS = {
+    "Age": _evenly(18, 80), "Balance": _evenly(0, 250_000), "CreditScore": _evenly(300, 850), "Tenure": [float(k) for k in range(11)],
+    "NumOfProducts": [1.0, 2.0, 3.0, 4.0], "HasCrCard": [0.0, 1.0], "IsActiveMember": [0.0, 1.0],
+}
+
+
+def partial_dependence(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
+    """The saved model's mean probability over all customers when one input is set to each of its values in turn. The changed
+    copies of a customer are made, scored and averaged within one scan; none is stored."""
+    model, prep, _ = _bundle(spark, root, bundle)
+    utc(spark)
+    tried = [(name, point, value) for name, values in VARIED_INPUTS.items() for point, value in enumerate(values)]
+    trial = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(p).alias("point"), F.lit(v).alias("value")) for n, p, v in tried])
+    people = cs.customers(spark, root, columns=[*tr.MATRIX_FEATURES]).withColumn("_trial", F.explode(trial)).select("*", "_trial.*")
+    changed = {name: F.when(F.col("feature") == name, F.col("value")).otherwise(F.col(name).cast("double")) for name in VARIED_INPUTS}
+    scored = tr.probability(model, tr.assemble(prep.transform(people.withColumns(changed), keep=["feature", "point", "value"])))
+    return scored.groupBy("feature", "point", "value").agg(F.round(F.avg("probability"), 12).alias("mean_probability"))
 
 
 def score_customers(spark: SparkSession, root: str, bundle: str | None = None, threshold: float = 0.7,

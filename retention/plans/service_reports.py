@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retention.operators import histories as hi
 from retention.operators import log_analytics as la
+from retention.operators import scoring_inputs as si
 from retention.operators import scoring_reports as sr
 from retention.plans.common import utc
 from retention.session import state_path
@@ -39,6 +42,36 @@ def attach_scores(spark: SparkSession, root: str) -> DataFrame:
     return sr.attach_scores(people, logs.predictions(spark, root, distinct=False))
 
 
+def unify_prediction_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Bring the log's old and new layouts into one, with the model inputs as typed columns. It is written in a folder per day
+    (``log``), and predictions whose input record can't be read are listed beside it (``unreadable``)."""
+    utc(spark)
+    raw = logs.predictions(spark, root, distinct=False)
+    target = out_root or state_path(spark, "unified_log", root=root)
+    unified = si.unified_log(raw)
+    by_day = unified.withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+    by_day.write.mode("overwrite").partitionBy("day").parquet(f"{target}/log")
+    si.unreadable_inputs(raw).write.mode("overwrite").parquet(f"{target}/unreadable")
+    return spark.read.schema(by_day.schema).parquet(f"{target}/log").select(*unified.columns)
+
+
+def input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the inputs that customers are scored with have moved from the customer base, week by week."""
+    utc(spark)
+    return si.input_drift(cs.customers(spark, root, columns=si.INPUTS), logs.predictions(spark, root, distinct=False))
+
+
+def risk_history(spark: SparkSession, root: str) -> DataFrame:
+    utc(spark)
+    return hi.risk_history(logs.predictions(spark, root, distinct=False))
+
+
+def batch_result_pages(spark: SparkSession, root: str, **choices) -> DataFrame:
+    """Pages of every scored batch; ``choices`` are those of ``result_pages``."""
+    utc(spark)
+    return hi.result_pages(logs.predictions(spark, root, distinct=False), **choices)
+
+
 def risk_audit(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     return sr.risk_audit(logs.predictions(spark, root))
@@ -206,3 +239,24 @@ SELECT cur AS current_rate, prev AS previous_rate,
   coalesce(cn_, 0)::BIGINT AS current_predictions, coalesce(cc, 0)::BIGINT AS current_churners,
   conf AS current_confidence FROM s
 """.replace("{p}", DISTINCT_PREDICTIONS_SQL)
+
+RISK_HISTORY_SQL = """
+WITH l AS (
+  SELECT customer_id, id, ts, churn_probability AS p,
+    CASE WHEN churn_probability < 0.3 THEN 'Low' WHEN churn_probability < 0.7 THEN 'Medium' ELSE 'High' END AS risk_level
+  FROM (SELECT DISTINCT ON (id) * FROM prediction_log)
+  WHERE customer_id IS NOT NULL AND churn_probability IS NOT NULL),
+c AS (SELECT *, risk_level IS DISTINCT FROM lag(risk_level) OVER (PARTITION BY customer_id ORDER BY ts, id) AS changed FROM l),
+n AS (SELECT *, CAST(sum(CAST(changed AS INT)) OVER (PARTITION BY customer_id ORDER BY ts, id) AS INT) AS period FROM c),
+g AS (SELECT customer_id, period, risk_level, min(ts) AS valid_from, count(*) AS predictions, max(p) AS max_probability
+  FROM n GROUP BY ALL)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY period) AS valid_to FROM g
+"""
+
+BATCH_RESULT_PAGES_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY churn_probability DESC NULLS LAST, id) - 1 AS place
+  FROM (SELECT DISTINCT ON (id) * FROM prediction_log) WHERE batch_id IS NOT NULL)
+SELECT batch_id, place // 10 + 1 AS page, place % 10 + 1 AS position, id, customer_id, churn_probability, churn_prediction, risk_level
+FROM r
+"""

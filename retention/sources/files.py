@@ -8,10 +8,12 @@ re-read as Latin-1, so one badly encoded file does not garble the others.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def invalid_utf8_files(spark: SparkSession, path: str) -> list[str]:
@@ -21,21 +23,21 @@ def invalid_utf8_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Headed CSV; UTF-8 files as UTF-8, the rest as Latin-1. A missing path raises."""
-    bad = invalid_utf8_files(spark, path)
-    reader = spark.read.option("header", True)
+    """Headed CSV; a file that isn't valid UTF-8 is read wholly as Latin-1. A missing path raises.
+
+    Fields in quotes may hold commas, line breaks and doubled quotes. So a file is read by one task; large exports come as
+    many files. An empty field is null, in quotes or not; all other text stays as it is."""
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n", enforceSchema=schema is None)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    if not bad:
-        return reader.option("encoding", "UTF-8").csv(path)
-    everything = spark.read.text(path).select(F.input_file_name().alias("file")).distinct()
-    good = [r["file"] for r in everything.collect() if r["file"] not in set(bad)]
-    parts = [reader.option("encoding", "ISO-8859-1").csv(bad)]
-    if good:
-        parts.append(reader.option("encoding", "UTF-8").csv(good))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    names = spark.read.text(path).select(F.input_file_name().alias("file")).distinct()
+    latin = invalid_utf8_files(spark, path)
+    utf8 = [row["file"] for row in names.where(~F.col("file").isin(latin)).collect()]
+    parts = [reader.option("encoding", code).csv(files) for code, files in (("UTF-8", utf8), ("ISO-8859-1", latin)) if files]
+    if not parts:
+        return reader.csv(path)
+    loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    texts = [field.name for field in loaded.schema.fields if isinstance(field.dataType, StringType)]
+    return loaded.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
 
 
 STAGE_ORDER = ["features", "cleaned", "raw"]
@@ -62,9 +64,12 @@ def read_best_stage(spark: SparkSession, root: str, order: list[str] = STAGE_ORD
     required and absent."""
     for name in order:
         for candidate in (stage_path(root, name), stage_path(root, name) + ".parquet", stage_path(root, name) + ".csv"):
-            if not os.path.exists(candidate):
+            try:
+                df = read_csv(spark, candidate) if candidate.endswith(".csv") else spark.read.parquet(candidate)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 continue
-            df = read_csv(spark, candidate) if candidate.endswith(".csv") else spark.read.parquet(candidate)
             if label is not None and label not in df.columns:
                 raise ValueError(f"stage {candidate} has no {label} column")
             return df

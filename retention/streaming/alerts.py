@@ -28,18 +28,17 @@ def alerts_batch(folder: str, rules: DataFrame):
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["id"]).withColumns(
             {"series": _series_key(F.get_json_object("tags", "$.host")), "epoch": F.lit(epoch).cast("bigint")}).cache()
-        touched = [r["series"] for r in rows.select("series").distinct().collect()]
-        if not touched:
+        touched = rows.select("series").distinct()
+        if rows.isEmpty():
             rows.unpersist()
             return
         overwrite_partitions(rows, f"{folder}/samples", ["series", "epoch"])
-        stored = spark.read.parquet(f"{folder}/samples").where(F.col("series").isin(touched))
+        stored = spark.read.parquet(f"{folder}/samples").join(touched, "series", "left_semi")
         runs = evaluate_alert_rules(stored.dropDuplicates(["id"]), rules)
         runs = runs.join(rules.select("rule_name", "metric_name"), "rule_name").withColumn(
             "series", _series_key(F.col("host"))).drop("metric_name")
         # A touched series with no firing run must still replace what it reported before.
-        cleared = spark.createDataFrame([(s,) for s in touched], "series string")
-        marker = cleared.select("series", *[F.lit(None).cast(t.split()[1]).alias(t.split()[0])
+        marker = touched.select("series", *[F.lit(None).cast(t.split()[1]).alias(t.split()[0])
                                             for t in RUN_SCHEMA.split(", ")], F.lit(True).alias("_empty"))
         overwrite_partitions(runs.withColumn("_empty", F.lit(False)).unionByName(marker), f"{folder}/runs",
                              ["series"])
