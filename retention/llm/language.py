@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retention.llm.sampling import sample_per_label
-from retention.llm.words import bound_batches, text_slices, with_texts
+from retention.llm.words import SPACE_PATTERN, bound_batches, text_slices, with_texts
 
 UNDETERMINED = "und"
 LONGEST = 24
@@ -171,10 +171,11 @@ class ByteLabeller:
 
 def train_language_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang", most_documents: int = 1500,
-    most_words: int = 80_000,
+    most_words: int = 80_000, words_each: int = 2000,
 ) -> ByteLabeller:
     """Fit on words of about ``most_documents`` labelled documents at most. Every language gives the same number of documents,
-    or all it has, and at least one; they are chosen by a hash. Every language also gives the same number of words,
+    or all it has, and at least one; they are chosen by a hash. A document gives at most ``words_each`` words, drawn by hash from
+    its whole text, so that long texts don't fill the driver. Every language also gives the same number of words,
     ``most_words`` in all; rarer ones repeat theirs. Rows without a label or a word are left out. Without any labelled text
     the model knows no language."""
     worded = F.ltrim(F.col(text_column), F.lit(" \t\n\v\f\r")) != ""
@@ -182,8 +183,10 @@ def train_language_model(
         F.col(label_column).alias("label"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("rank")
     )
     by_label: dict[str, list[bytes]] = {}
-    for row in sorted(sample_per_label(rows, most_documents).select("label", F.lower("text").alias("text")).collect()):
-        by_label.setdefault(row.label, []).extend(word[:LONGEST] for word in row.text.encode().split())
+    ranked = F.transform(F.split(F.lower("text"), SPACE_PATTERN), lambda word, place: F.struct(F.xxhash64(word, place).alias("rank"), word.alias("word")))
+    drawn = F.slice(F.array_sort(F.filter(ranked, lambda one: one["word"] != "")), 1, words_each)["word"]
+    for row in sorted(sample_per_label(rows, most_documents).select("label", drawn.alias("words")).collect()):
+        by_label.setdefault(row.label, []).extend(word.encode()[:LONGEST] for word in row.words)
     labels = sorted(by_label)
     if not labels:
         return ByteLabeller([])

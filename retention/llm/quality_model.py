@@ -97,7 +97,7 @@ def train_quality_model(
     labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", most_documents: int = 4000
 ) -> FactorisationMachine:
     """Fit on at most ``most_documents`` rows with a label of 0 or 1, chosen by a hash of the id. Features are made where
-    the texts are; only they come to the driver. A null text counts as empty."""
+    the texts are; only they come to the driver. A null text counts as empty. Without a labelled row nothing is learned, and every text scores 0.5."""
     rows = labelled.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")
     )
@@ -113,9 +113,10 @@ def train_quality_model(
         [rows.schema["id"], rows.schema["label"], *[T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("slots", "counts", "form")]]
     )
     found = sorted(bounded_sample(rows, "id", most_documents).mapInArrow(extract, schema).collect())
-    if not found:
-        raise ValueError("no labelled rows to learn quality from")
     model = FactorisationMachine()
+    if not found:
+        model.factors[:] = 0
+        return model
     model.fit([(np.array(row.slots, np.int64), np.array(row.counts), np.array(row.form)) for row in found], np.array([row.label for row in found]))
     return model
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retention.llm import queries
 from retention.llm.language import ByteLabeller, identify_languages, pack, train_language_model
-from retention.llm.quality_model import WORD_SLOTS, FactorisationMachine, score_quality
+from retention.llm.quality_model import WORD_SLOTS, FactorisationMachine, score_quality, train_quality_model
 from retention.sources.tables import read_table
 
 
@@ -58,6 +58,21 @@ def test_rare_languages_are_learned(spark):
     assert [tuple(row) for row in identify_languages(labelled.limit(1), model).select("lang_pred", "score").collect()] == [("und", 0.0)]
 
 
+def test_a_long_text_is_learned_from_a_draw_of_all_its_words(spark):
+    # Invented words for the test; the second half of the long text has words of its own.
+    rows = [(1, "lorem ipsum " * 100_000 + "dolor amet " * 100_000, "la"), (2, "zyx wvu", "xx")]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), words_each=50)
+    texts = spark.createDataFrame([(1, "dolor amet"), (2, "lorem"), (3, "wvu")], "doc_id int, text string")
+    assert [row.lang_pred for row in identify_languages(texts, model).orderBy("doc_id").collect()] == ["la", "la", "xx"]
+
+
+def test_quality_without_labels_is_undecided(spark):
+    labelled = spark.createDataFrame([(1, "some text", None), (2, None, 5)], "doc_id long, text string, quality int")
+    for rows in (labelled, labelled.limit(0)):
+        model = train_quality_model(rows)
+        assert [tuple(row) for row in score_quality(labelled.select("text"), model).select("score", "predicted").distinct().collect()] == [(0.5, 0)]
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     found = queries.document_quality(spark, sf01).join(read_table(spark, sf01, "labels"), "doc_id")
     right, rows = found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")), F.count("*")).first()
