@@ -28,7 +28,7 @@ TERMS_AT_ONCE = 2_000_000
 #: Counters that a worker holds at once (8 bytes each); beyond that, the source counted longest is passed on.
 HELD_COUNTERS = 8_000_000
 #: Cells of a source-by-term table compared in one task.
-TABLE_CELLS = 250_000
+TABLE_CELLS = 50_000
 
 SCALE, SMOOTHING = 1_000_000_000, 5
 
