@@ -23,7 +23,7 @@ from retention.llm.words import SPACE_PATTERN, bound_batches, text_slices, with_
 UNDETERMINED = "und"
 LONGEST = 24
 #: Words whose probabilities a worker remembers; when there are more, it starts over.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
 _LETTER = re.compile(r"[^\W\d_]")
 
 
