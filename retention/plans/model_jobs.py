@@ -554,12 +554,12 @@ def segment_customers(spark: SparkSession, root: str, max_k: int = 8, out_root:
 
 
 def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = None, sample: int = 1000,
-                        background: int = 100, seed: int = 42, permutations: int = 4,
-                        out_root: str | None = None) -> DataFrame:
-    """Shapley attributions of the saved model's churn probability for a seeded customer sample,
+                        background: int = 100, seed: int = 42, out_root: str | None = None) -> DataFrame:
+    """Exact Shapley attributions of the saved model's churn probability for a seeded customer sample,
     against a seeded background; writes global importance, group fairness and recommendations."""
     from retention.operators import evaluation as ev
     from retention.operators import explain as xp
+    from retention.operators.coalitions import exact_shapley
     from retention.operators.explore import sample_n
     model, prep, meta = _bundle(spark, root, bundle)
     utc(spark)
@@ -569,13 +569,10 @@ def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = Non
     # The background is drawn with the same seed (the first ``background`` customers of the same order).
     bg_rows = [r.asDict() for r in sample_n(prepared, background, seed).collect()]
 
-    def score_fn(df):
-        return tr.probability(model, tr.assemble(df)).withColumn("_score", F.col("probability"))
-
-    attributions = xp.model_shapley(score_fn, rows, bg_rows, tr.MODEL_FEATURES, permutations=permutations,
-                                    seed=seed).cache()
+    attributions = exact_shapley(model, rows, bg_rows, tr.MODEL_FEATURES)
     target = out_root or state_path(spark, "explanations", root=root)
     attributions.write.mode("overwrite").parquet(f"{target}/attributions")
+    attributions = spark.read.parquet(f"{target}/attributions")
     importance = xp.global_importance(attributions)
     importance.write.mode("overwrite").parquet(f"{target}/global_importance")
     xp.driver_actions(attributions).write.mode("overwrite").parquet(f"{target}/recommendations")
@@ -584,4 +581,4 @@ def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = Non
     labelled = scored.select("CustomerId", "Exited", F.col("probability").alias("churn_probability")).join(
         raw, "CustomerId")
     ev.group_fairness(labelled.where(F.col("Exited").isNotNull())).write.mode("overwrite").parquet(f"{target}/fairness")
-    return spark.read.parquet(f"{target}/attributions")
+    return attributions
