@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retention.llm.top_matches import usable
+from retention.llm.top_matches import best_rows, matrix, row_blocks, usable
 from retention.session import durable
 
 #: Anchors that are sent to the workers at once; more anchors take several rounds over the stored rows.
@@ -57,44 +57,17 @@ def looked_up_scores(planes: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return total
 
 
-def _matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    filled = np.zeros((len(vectors), width), np.int64)
-    for row, vector in enumerate(vectors):
-        filled[row, : len(vector)] = vector.values.to_numpy()
-    return filled
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= BLOCK_ROWS:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
-def _first(scores: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` of ``rows`` with the highest scores; of equal ones, the earlier rows."""
-    if len(rows) > k:
-        least = np.partition(scores[rows], -k)[-k]
-        rows = rows[scores[rows] >= least]
-    return rows[np.argsort(-scores[rows], kind="stable")][:k]
-
-
 def _scored(rows: DataFrame, anchors: pa.Table, width: int, choose, schema: str) -> DataFrame:
     """Score all rows with all ``anchors``, a block at a time. ``choose(anchor, score, ids, labels)`` picks the result rows of an
     anchor from a block ordered by id."""
-    shared = rows.sparkSession.sparkContext.broadcast((anchors.drop(["vector"]).to_pylist(), _matrix(anchors["vector"], width)))
+    shared = rows.sparkSession.sparkContext.broadcast((anchors.drop(["vector"]).to_pylist(), matrix(anchors["vector"], width)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts, vectors = shared.value
-        for block in _blocks(batches):
+        for block in row_blocks(batches, BLOCK_ROWS):
             block = block.sort_by("id")
             ids, labels = block["id"].to_numpy(), block["label"].to_numpy()
-            planes = bit_planes(_matrix(block["vector"], width))
+            planes = bit_planes(matrix(block["vector"], width))
             for start in range(0, len(facts), TABLED_ANCHORS):
                 found = looked_up_scores(planes, subset_sums(vectors[start : start + TABLED_ANCHORS])).T
                 for anchor, scores in zip(facts[start : start + TABLED_ANCHORS], np.ascontiguousarray(found), strict=True):
@@ -142,7 +115,7 @@ def hard_negatives(
 
 def _mine(candidates: DataFrame, anchors: pa.Table, width: int, positives: int, negatives: int, least: int, most: int) -> DataFrame:
     def of_same_label(anchor: dict, scores: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-        best = _first(scores, np.flatnonzero((labels == anchor["label"]) & (ids != anchor["id"])), positives)
+        best = best_rows(scores, np.flatnonzero((labels == anchor["label"]) & (ids != anchor["id"])), positives)
         if len(best):
             yield pa.record_batch({"anchor_id": np.full(len(best), anchor["id"]), "positive_id": ids[best], "positive_score": scores[best]})
 
@@ -150,7 +123,7 @@ def _mine(candidates: DataFrame, anchors: pa.Table, width: int, positives: int,
         other = np.flatnonzero(labels != anchor["label"])
         for positive, score in anchor["positives"] or []:
             hundredfold = 100 * scores[other]
-            best = _first(scores, other[(least * score <= hundredfold) & (hundredfold <= most * score)], negatives)
+            best = best_rows(scores, other[(least * score <= hundredfold) & (hundredfold <= most * score)], negatives)
             if len(best):
                 same = {name: np.full(len(best), value) for name, value in (("anchor_id", anchor["id"]), ("positive_id", positive), ("positive_score", score))}
                 yield pa.record_batch(same | {"negative_id": ids[best], "negative_score": scores[best]})

@@ -28,6 +28,8 @@ def test_top_matches_equal_brute_force(spark):
         ranked = sorted((-int(whole[query] @ vector), k) for k, vector in whole.items() if k != query)
         expected += [(query, rank, k, -score) for rank, (score, k) in enumerate(ranked[:5], 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    twice = table.union(table.where("vec_id % 3 = 0"))
+    assert sorted(map(tuple, top_matches(twice, twice.where("vec_id % 5 = 0")).collect())) == sorted(expected)
     assert top_matches(table.limit(3), table.where("vec_id = 1")).count() == 2
     assert top_matches(table.limit(0), table).count() == 0
 
