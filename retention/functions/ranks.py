@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention.session import durable
+
 DEFAULT_BUCKETS = 64
 
 
@@ -156,3 +158,18 @@ def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int, salts:
     ).where(F.col("_r") <= k)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).drop("_salt", "_r")
+
+
+def places(df: DataFrame, order: list[Column], name: str = "place") -> DataFrame:
+    """Number the rows 1, 2, ... in the order of ``order``, however many of them tie on its first columns.
+
+    The sorted rows are stored, so that every partition keeps its rows; the ids that Spark then gives count up within a
+    partition, and the partitions' sizes say where each starts."""
+    within = 1 << 33
+    kept = durable(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.floor(F.col("_id") / within)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = kept.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    numbered = kept.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return numbered.withColumn(name, F.col("_start") + F.col("_id") % within + 1).select(*df.columns, name)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retention.functions.exprs import count_if, ratio, share_ratio, tidy_category
-from retention.functions.ranks import cumulative
+from retention.functions.ranks import cumulative, places
 
 SCORE_FIELDS = ["churn_probability", "churn_prediction", "risk_level", "confidence", "model_version"]
 
@@ -242,3 +242,33 @@ def fairness_gaps(fairness: DataFrame, max_gap: float = 0.1) -> DataFrame:
         F.max("accuracy").alias("max_accuracy"),
     ).withColumn("gap", F.col("max_accuracy") - F.col("min_accuracy")).withColumn(
         "flagged", F.col("gap") > F.lit(max_gap))
+
+
+CONTACT_COST = 50.0
+KEPT_CUSTOMER_VALUE = 500.0
+KEPT_SHARE = 0.6
+
+
+def campaign_value(scored: DataFrame, cost: float = CONTACT_COST, value: float = KEPT_CUSTOMER_VALUE, kept: float = KEPT_SHARE) -> DataFrame:
+    """How far down the ranked scores a retention campaign pays, per tenth of the customers.
+
+    Contacting a customer costs ``cost``; of the churners contacted, the share ``kept`` stays and saves ``value`` each. Customers
+    and lowest probability are those of the tenth; ``reached`` (share of all churners), ``lift`` (churn rate over the
+    overall one), ``cost`` and ``net_savings`` run from the first tenth on. ``best`` marks where a campaign should stop, if it
+    pays at all."""
+    ranked = places(scored.select("CustomerId", "Exited", "churn_probability"), [F.col("churn_probability").desc(), F.col("CustomerId").asc()])
+    n = ranked.count()
+    # Whole numbers only: 10 * place / n may round to just above a whole tenth.
+    tenth = F.expr(f"(10 * place + {n - 1}) div {max(n, 1)}").cast("int")
+    tenths = ranked.groupBy(tenth.alias("tenth")).agg(
+        F.count("*").alias("customers"), count_if(F.col("Exited") == 1).alias("churners"), F.min("churn_probability").alias("min_probability"))
+    # At most ten rows from here on.
+    so_far = Window.orderBy("tenth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy()
+    people, lost = F.sum("customers").over(so_far), F.sum("churners").over(so_far)
+    all_people, all_lost = F.sum("customers").over(whole), F.sum("churners").over(whole)
+    report = tenths.select(
+        "*", ratio(lost, all_lost).alias("reached"), F.try_divide(ratio(lost, people), ratio(all_lost, all_people)).alias("lift"),
+        (people * F.lit(cost)).alias("cost"), (lost * F.lit(kept * value) - people * F.lit(cost)).alias("net_savings"))
+    top = F.first("tenth").over(Window.orderBy(F.col("net_savings").desc(), "tenth"))
+    return report.withColumn("best", (F.col("net_savings") > 0) & (F.col("tenth") == top))

@@ -59,3 +59,83 @@ def result_pages(log: DataFrame, page_size: int = 10, sort_column: str = "churn_
         "batch_id", (F.floor(place_in_batch / page_size) + 1).cast("int").alias("page"),
         (place_in_batch % page_size + 1).cast("int").alias("position"),
         "id", "customer_id", "churn_probability", "churn_prediction", "risk_level")
+
+
+def _with_best_two(frame: DataFrame, window, value: str, best: str, second: str) -> DataFrame:
+    """The greatest and second greatest ``value`` up to each row of ``window``. Every value but the greatest loses once against
+    the greatest before it, on arrival or when it is replaced, so the second greatest is the greatest loser."""
+    before = F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    lost = F.when(before.isNotNull() & F.col(value).isNotNull(), F.least(before, F.col(value)))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return frame.withColumn("_lost", lost).withColumns({best: F.max(value).over(so_far), second: F.max("_lost").over(so_far)}).drop("_lost")
+
+
+def history_features(log: DataFrame) -> DataFrame:
+    """What the log held about a customer at the moment of each prediction: ``id, customer_id, ts, earlier_scores,
+    last_probability, mean_probability, max_probability, last_ts``.
+
+    A score is known from its ``created_at`` on, so a score inserted late is missing from the predictions made before. Each
+    prediction is a question at its ``ts`` and, if it has a probability, news at its ``created_at``. Both are put in one order
+    of time per customer and day; a day starts from the totals of the customer's days before. A prediction never counts itself,
+    also where a clock put its insertion before its ``ts``: then the second best takes the place of its own values. Means are
+    taken over exact decimal sums, so they don't depend on the order of rows."""
+    rows = log.where(F.col("customer_id").isNotNull()).dropDuplicates(["id"])
+    moment = lambda column, news: F.struct(F.col(column).alias("at"), F.lit(news).alias("news"))
+    events = rows.select(
+        "customer_id", "id", "ts", "created_at", "churn_probability", F.explode(F.array(moment("ts", False), moment("created_at", True))).alias("_e"),
+    ).select("*", "_e.at", "_e.news", F.to_date("_e.at").alias("day")).where(~F.col("news") | F.col("churn_probability").isNotNull())
+    exact = F.col("churn_probability").try_cast("decimal(28,20)")
+    events = events.withColumns({
+        "_amount": F.when(F.col("news"), exact),
+        "_latest": F.when(F.col("news"), F.struct("ts", "id", "churn_probability")),
+        "_highest": F.when(F.col("news"), F.struct("churn_probability", "id")),
+    })
+    # At one instant questions come first: news of that instant isn't known yet.
+    by_day = Window.partitionBy("customer_id", "day").orderBy("at", "news", "id")
+    running = events.withColumns({"_n": F.count("_amount").over(by_day), "_sum": F.sum("_amount").over(by_day)})
+    days = Window.partitionBy("customer_id").orderBy("day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    for name in ("latest", "highest"):
+        running = _with_best_two(running, by_day, f"_{name}", f"_{name}_1", f"_{name}_2")
+    totals = running.groupBy("customer_id", "day").agg(
+        F.count("_amount").alias("_day_n"), F.sum("_amount").alias("_day_sum"),
+        *[F.max(f"_{name}_{place}").alias(f"_{name}_{place}") for name in ("latest", "highest") for place in (1, 2)])
+    carried = {"_n_0": F.sum("_day_n").over(earlier), "_sum_0": F.sum("_day_sum").over(earlier)}
+    for name in ("latest", "highest"):
+        totals = _with_best_two(totals, days, f"_{name}_1", f"_{name}_top", f"_{name}_next")
+        carried[f"_{name}_3"] = F.lag(f"_{name}_top").over(days)
+        carried[f"_{name}_4"] = F.greatest(F.lag(f"_{name}_next").over(days), F.max(f"_{name}_2").over(earlier))
+    questions = running.where(~F.col("news")).join(totals.select("customer_id", "day", *[v.alias(k) for k, v in carried.items()]), ["customer_id", "day"])
+
+    own = F.col("churn_probability").isNotNull() & (F.col("created_at") < F.col("ts"))
+
+    def best_other(name: str) -> Column:
+        today, before = F.col(f"_{name}_1"), F.col(f"_{name}_3")
+        loser = F.when(today.isNotNull() & before.isNotNull(), F.least(today, before))
+        first, second = F.greatest(today, before), F.greatest(loser, F.col(f"_{name}_2"), F.col(f"_{name}_4"))
+        return F.when(first["id"] == F.col("id"), second).otherwise(first)
+
+    count = F.col("_n") + F.coalesce("_n_0", F.lit(0)) - own.cast("long")
+    total = F.coalesce("_sum", F.lit(0)) + F.coalesce("_sum_0", F.lit(0)) - F.when(own, exact).otherwise(0)
+    found = questions.select("id", "customer_id", "ts", count.alias("earlier_scores"), total.cast("double").alias("_total"),
+                             best_other("latest").alias("_last"), best_other("highest").alias("_high"))
+    return found.select(
+        "id", "customer_id", "ts", "earlier_scores", F.col("_last.churn_probability").alias("last_probability"),
+        F.try_divide("_total", F.col("earlier_scores").cast("double")).alias("mean_probability"),
+        F.col("_high.churn_probability").alias("max_probability"), F.col("_last.ts").alias("last_ts"))
+
+
+def high_risk_entries(counted: DataFrame) -> DataFrame:
+    """The rows with which a customer becomes high risk, numbered per customer in ``trigger``.
+
+    ``counted`` holds each customer's rows that count, with ``day`` (of ``created_at``), the flag ``high``, and what was known
+    before them: ``was_high`` and ``raised`` (triggers so far). Days are cut down to the rows where the flag changes, so only
+    those of a customer meet in one task."""
+    order = ["created_at", "id"]
+    before = F.lag("high").over(Window.partitionBy("customer_id", "day").orderBy(*order))
+    turns = counted.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("high")))
+    whole = Window.partitionBy("customer_id").orderBy(*order)
+    last = F.coalesce(F.lag("high").over(whole), F.col("was_high"), F.lit(False))
+    raised = turns.withColumn("_last", last).where(F.col("high") & ~F.col("_last"))
+    number = F.coalesce("raised", F.lit(0)) + F.row_number().over(whole)
+    return raised.select("id", "customer_id", "ts", "created_at", "churn_probability", number.cast("long").alias("trigger"))

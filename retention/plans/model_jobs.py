@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import time
 import uuid
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.operators import quality as qa
+from retention.operators import scoring_inputs as si
 from retention.operators import segments as sg
 from retention.operators import training as tr
 from retention.operators import uploads as up
@@ -437,6 +439,22 @@ def score_customers(spark: SparkSession, root: str, bundle: str | None = None, t
     return scored
 
 
+def shadow_test(spark: SparkSession, root: str, bundle: str | None = None, threshold: float = 0.7) -> DataFrame:
+    """How decisions would change if the saved model took over: the inputs kept in the prediction log are scored again, and both
+    probabilities are cut at ``threshold``. One row per logged model version."""
+    model, prep, meta = _bundle(spark, root, bundle)
+    utc(spark)
+    replayed = si.replayable(logs.predictions(spark, root, distinct=False)).withColumnsRenamed(
+        {"churn_probability": "logged", "model_version": "logged_version"})
+    scored = tr.score_with_bundle(model, prep, meta["version"], replayed, ["logged_version", "logged"], threshold)
+    new, old = F.col("churn_prediction"), F.col("logged") >= threshold
+    mean = lambda value: F.round(F.avg(value), 12)
+    return scored.groupBy(F.col("logged_version").alias("model_version")).agg(
+        F.count("*").alias("replayed"), mean("logged").alias("logged_mean"), mean("churn_probability").alias("new_mean"),
+        mean(F.abs(F.col("churn_probability") - F.col("logged"))).alias("mean_change"), F.count_if(old).alias("logged_churners"),
+        F.count_if(new).alias("new_churners"), F.count_if(new & ~old).alias("to_churn"), F.count_if(old & ~new).alias("to_stay"))
+
+
 def normalize_upload(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     return up.normalize_upload(logs.upload_lines(spark, root))
@@ -551,6 +569,39 @@ def segment_customers(spark: SparkSession, root: str, max_k: int = 8, out_root:
     return out
 
 
+#: What to offer a customer, by the field that drives the risk most.
+DRIVER_OFFERS = {"Age": "age_offer", "Balance": "balance_offer", "NumOfProducts": "cross_sell", "Geography": "regional_campaign",
+                 "IsActiveMember": "engagement"}
+OTHER_OFFER = "personal_offer"
+
+
+def retention_worklist(spark: SparkSession, root: str, bundle: str | None = None, threshold: float = 0.7, background: int = 100,
+                       seed: int = 42) -> DataFrame:
+    """Customers whom the saved model expects to leave and who haven't left yet, with the exact Shapley attribution of each scoring
+    field, the field that drives the risk and the action it calls for. The background is that of ``explain_churn_model``."""
+    from retention.operators.coalitions import exact_shapley
+    from retention.operators.explore import sample_n
+    model, prep, _ = _bundle(spark, root, bundle)
+    utc(spark)
+    prepared = prep.transform(cs.customers(spark, root, columns=[*tr.MATRIX_FEATURES, "Exited"]))
+    usual = [row.asDict() for row in tr.probability(model, tr.assemble(sample_n(prepared, background, seed))).collect()]
+    base = math.fsum(row["probability"] for row in usual) / len(usual) if usual else 0.0
+    scored = tr.probability(model, tr.assemble(prepared))
+    staying = F.coalesce(F.col("Exited") != 1, F.lit(True))
+    listed = tr.compact(scored.where((F.col("probability") >= threshold) & staying).select("CustomerId", "probability", *tr.MODEL_FEATURES))
+    if not usual:
+        usual = [dict.fromkeys(tr.MODEL_FEATURES, 0.0)]
+    # A feature is named after its field: Balance_scaled, Geography_Spain.
+    field = F.element_at(F.split("feature", "_"), 1)
+    fields = exact_shapley(model, listed, usual, tr.MODEL_FEATURES).groupBy("CustomerId", field.alias("field")).agg(
+        F.sum("attribution").alias("attribution"))
+    drivers = fields.groupBy("CustomerId").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "attribution")))).alias("attributions"),
+        F.min(F.struct((-F.col("attribution")).alias("_less"), "field"))["field"].alias("driver"))
+    offers = F.create_map(*[F.lit(part) for pair in DRIVER_OFFERS.items() for part in pair])
+    return listed.join(drivers, "CustomerId").select(
+        "CustomerId", F.col("probability").alias("churn_probability"), F.lit(base).alias("base_value"), "attributions", "driver",
+        F.coalesce(F.try_element_at(offers, "driver"), F.lit(OTHER_OFFER)).alias("action"))
 
 
 def explain_churn_model(spark: SparkSession, root: str, bundle: str | None = None, sample: int = 1000,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from retention.operators import histories as hi
 from retention.operators import log_analytics as la
 from retention.operators import scoring_inputs as si
 from retention.operators import scoring_reports as sr
+from retention.operators.release import release_customers, release_log
 from retention.plans.common import utc
 from retention.session import state_path
 from retention.sources import customers as cs
@@ -66,12 +70,33 @@ def risk_history(spark: SparkSession, root: str) -> DataFrame:
     return hi.risk_history(logs.predictions(spark, root, distinct=False))
 
 
+def history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs from past behaviour, as the log showed it at each prediction."""
+    utc(spark)
+    return hi.history_features(logs.predictions(spark, root, distinct=False))
+
+
 def batch_result_pages(spark: SparkSession, root: str, **choices) -> DataFrame:
     """Pages of every scored batch; ``choices`` are those of ``result_pages``."""
     utc(spark)
     return hi.result_pages(logs.predictions(spark, root, distinct=False), **choices)
 
 
+def release_data(spark: SparkSession, root: str, secret: bytes | None = None, out_root: str | None = None) -> DataFrame:
+    """Write customers (``customers``) and predictions (``log``) for analysts, joinable by ``customer_key`` but without personal
+    identifiers, and return the predictions. Credit scores and salaries are readable only with the secret (``release.unseal``).
+
+    The same ``secret`` gives the same keys in every release. Without one, a random secret serves this release alone and is
+    forgotten: its keys match no other release, and nobody can open its sealed columns."""
+    utc(spark)
+    secret = secret or secrets.token_bytes(32)
+    target = out_root or state_path(spark, "released", uuid.uuid4().hex, root=root)
+    people = release_customers(cs.customers(spark, root), secret, ["RowNumber", "CustomerId", "Surname"], ["CreditScore", "EstimatedSalary"])
+    people.write.parquet(f"{target}/customers")
+    release_log(logs.predictions(spark, root, distinct=False), secret, ["customer_data"]).write.parquet(f"{target}/log")
+    return spark.read.parquet(f"{target}/log")
+
+
 def risk_audit(spark: SparkSession, root: str) -> DataFrame:
     utc(spark)
     return sr.risk_audit(logs.predictions(spark, root))
@@ -260,3 +285,11 @@ WITH r AS (
 SELECT batch_id, place // 10 + 1 AS page, place % 10 + 1 AS position, id, customer_id, churn_probability, churn_prediction, risk_level
 FROM r
 """
+
+HISTORY_FEATURES_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) * FROM prediction_log WHERE customer_id IS NOT NULL)
+SELECT r.id, r.customer_id, r.ts, count(h.id) AS earlier_scores, arg_max(h.churn_probability, (h.ts, h.id)) AS last_probability,
+  avg(h.churn_probability) AS mean_probability, max(h.churn_probability) AS max_probability, max(h.ts) AS last_ts
+FROM p r LEFT JOIN p h ON h.customer_id = r.customer_id AND h.id <> r.id AND h.churn_probability IS NOT NULL AND h.created_at < r.ts
+GROUP BY ALL
+"""

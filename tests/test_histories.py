@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import duckdb
 import pytest
 
-from retention.operators.histories import result_pages, risk_history
+from retention.operators.histories import history_features, result_pages, risk_history
 from retention.plans import service_reports as sr
 from tests.oracle import assert_same, duck
 
@@ -38,3 +40,25 @@ def test_pages_by_other_columns_and_filters(spark):
         assert [row.id for row in found] == wanted
         assert [(row.page, row.position) for row in found] == [(k // 4 + 1, k % 4 + 1) for k in range(len(wanted))]
     assert result_pages(log.limit(0)).count() == 0
+
+
+def test_history_features_equal_reference_sql(spark, sf001, odd_root):
+    for root in (sf001, odd_root):
+        assert_same(sr.history_features(spark, root), duck(root), sr.HISTORY_FEATURES_SQL)
+
+
+def test_history_features_with_early_insertions_and_ties(spark, tmp_path):
+    # Made-up log: a clock that ran ahead (inserted before the prediction), equal times, equal scores, nulls and copies.
+    rng = random.Random(5)
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for k in range(400):
+        ts = start + dt.timedelta(hours=rng.randrange(120))
+        rows.append((k, rng.choice([1, 1, 2, 3, None]), ts, rng.choice([None, 0.1, 0.25, 0.5, rng.random()]), ts + dt.timedelta(hours=rng.randrange(-30, 40))))
+    frame = spark.createDataFrame(rows + rows[:50], "id long, customer_id long, ts timestamp, churn_probability double, created_at timestamp")
+    frame.coalesce(1).write.parquet(str(tmp_path / "log"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW prediction_log AS SELECT * FROM read_parquet('{tmp_path}/log/*.parquet')")
+    assert_same(history_features(frame), con, sr.HISTORY_FEATURES_SQL)
+    assert history_features(frame.limit(0)).count() == 0
