@@ -199,10 +199,11 @@ def compact(df: DataFrame) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back into memory.
 
     Tree fits run a stage per level, and every stage ships the plan behind its input. The stored table has few partitions
-    and only a scan behind it, so a stage costs little more than its work."""
+    and only a scan behind it, so a stage costs little more than its work. Its rows are sorted by customer, as the random draws
+    of a fit depend on their order."""
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), f"training-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.repartition("CustomerId").sortWithinPartitions("CustomerId").write.parquet(path)
     return spark.read.parquet(path).cache()
 
 
