@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from retention.functions.ranks import quantile_columns
+from retention.operators import training as tr
 from retention.operators.features import name_family
 from retention.plans import customer_reports as cr
 from retention.plans import model_jobs as mj
@@ -76,3 +77,21 @@ def test_families_by_name():
     names = {"BalanceSalaryRatio": "ratio", "BalancePerProduct": "ratio", "AgeGroup": "binned", "RiskProfile": "behavioral", "Age_squared": "statistical",
              "AgeCubed": "other", "MultipleGroup": "binned"}
     assert {name: name_family(name) for name in names} == names
+
+
+def test_forests_keep_node_ids_between_passes(spark):
+    rows = [(float(k % 7), float(k % 5), k % 2) for k in range(40)]
+    prepared = tr.assemble(spark.createDataFrame(rows, "a double, b double, Exited long"), ["a", "b"])
+    assert tr.fit_model("forest", prepared, num_trees=2, max_depth=2).getCacheNodeIds()
+
+
+def test_fitted_medians_and_modes(spark):
+    """Medians by country ignore unknown countries; of equally frequent values the smallest is the mode."""
+    rows = [customer(1, 1, 500, "Spain", "Male", 20, card=1), customer(2, 2, 700, " spain", "Female", 30, card=0),
+            customer(3, 3, 900, "Atlantis", None, 70, card=None), customer(4, 4, None, "France", None, None, card=None)]
+    prep = tr.fit_cleaning(spark.createDataFrame(rows, CUSTOMER_SCHEMA))
+    assert prep.geo_medians == {"CreditScore": {"Spain": 600.0}, "EstimatedSalary": {"Spain": 100.0, "France": 100.0}}
+    assert (prep.medians["CreditScore"], prep.medians["Age"]) == (700.0, 30.0)
+    assert prep.modes == {"Geography": "Spain", "Gender": "Female", "HasCrCard": 0}
+    none = tr.fit_cleaning(spark.createDataFrame([], CUSTOMER_SCHEMA))
+    assert none.modes == {"Geography": "Unknown", "Gender": "Unknown", "HasCrCard": 0} and none.medians["Age"] is None
