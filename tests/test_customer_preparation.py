@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from retention.functions.ranks import quantile_columns
 from retention.operators import training as tr
+from retention.operators.evaluation import auc_by
 from retention.operators.features import name_family
 from retention.plans import customer_reports as cr
 from retention.plans import model_jobs as mj
@@ -95,3 +97,26 @@ def test_fitted_medians_and_modes(spark):
     assert prep.modes == {"Geography": "Spain", "Gender": "Female", "HasCrCard": 0}
     none = tr.fit_cleaning(spark.createDataFrame([], CUSTOMER_SCHEMA))
     assert none.modes == {"Geography": "Unknown", "Gender": "Unknown", "HasCrCard": 0} and none.medians["Age"] is None
+
+
+def test_folds_share_the_passes_of_their_preparations(spark):
+    """Each fold's preparation equals one fitted on the other folds alone."""
+    rows = [customer(k, k, 400 + 7 * k if k % 4 else None, ["Spain", "France", "Atlantis"][k % 3], ["Male", "Female"][k % 2], 20 + k, card=k % 2)
+            for k in range(1, 13)]
+    people = spark.createDataFrame(rows, CUSTOMER_SCHEMA).withColumn("fold", F.pmod("CustomerId", F.lit(3)).cast("int")).cache()
+    alone = [tr.fit_cleaning(people.where(F.col("fold") != k)) for k in range(3)]
+    assert tr.fit_fold_cleanings(people, 3) == alone and alone[0] != alone[1]
+
+
+def test_held_out_scores_no_longer_hold_the_models(spark):
+    """Each customer has one score, by the model of its own fold, and reading the scores runs no model."""
+    rows = [(float(k % 7), k % 2, k % 3) for k in range(42)]
+    data = tr.assemble(spark.createDataFrame(rows, "a double, Exited long, fold int"), ["a"])
+    folds = [tr.Fold(k, 14, data.where(F.col("fold") != k), data.where(F.col("fold") == k), tr.CleaningModel()) for k in range(3)]
+    models = tr.fold_models(folds, "logistic")
+    scores = tr.held_out_scores(folds, models)
+    assert {row["fold"]: row["count"] for row in scores.groupBy("fold").count().collect()} == {0: 14, 1: 14, 2: 14}
+    assert "UDF" not in scores._jdf.queryExecution().toString()
+    for fold, customers, auc in tr.held_out_aucs(folds, models):
+        alone = tr.probability(models[fold], folds[fold].test).withColumnRenamed("probability", "churn_probability")
+        assert customers == 14 and auc == auc_by(alone).first()["auc"]
