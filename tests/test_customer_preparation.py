@@ -108,6 +108,14 @@ def test_folds_share_the_passes_of_their_preparations(spark):
     assert tr.fit_fold_cleanings(people, 3) == alone and alone[0] != alone[1]
 
 
+def test_tree_fits_of_small_tables_run_few_tasks(spark, monkeypatch):
+    people = spark.range(40).repartition(8)
+    assert tr.in_few_tasks(people).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(tr, "ROWS_PER_TASK", 15)
+    fewer = tr.in_few_tasks(people)
+    assert fewer.rdd.getNumPartitions() == 3 and fewer.count() == 40
+
+
 def test_held_out_scores_no_longer_hold_the_models(spark):
     """Each customer has one score, by the model of its own fold, and reading the scores runs no model."""
     rows = [(float(k % 7), k % 2, k % 3) for k in range(42)]
