@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retention.functions.ranks import quantile_columns
+from retention.operators import segments as sg
 from retention.operators import training as tr
 from retention.operators.evaluation import auc_by
 from retention.operators.features import name_family
@@ -128,3 +130,11 @@ def test_held_out_scores_no_longer_hold_the_models(spark):
     for fold, customers, auc in tr.held_out_aucs(folds, models):
         alone = tr.probability(models[fold], folds[fold].test).withColumnRenamed("probability", "churn_probability")
         assert customers == 14 and auc == auc_by(alone).first()["auc"]
+
+
+def test_kmeans_keeps_its_own_vectors(spark):
+    """K-means stores ready vectors only if its input is not cached."""
+    points = spark.createDataFrame([(float(k % 2 * 10 + k / 100),) for k in range(20)], "a double").cache()
+    model, cost, data = sg.kmeans_best_of(points, ["a"], 2, starts=2)
+    assert not data.is_cached and data.storageLevel == StorageLevel.NONE
+    assert sorted(round(center[0], 6) for center in model.clusterCenters()) == [0.09, 10.1] and 0 < cost < 1
