@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from retention.functions.ranks import cumulative, exact_quantiles, quantile_columns
 
@@ -40,3 +41,36 @@ def test_quantile_columns_match_numpy(spark):
     assert set(got) == set(pdf.g)
     for g, part in pdf.groupby("g"):
         assert np.allclose([got[g]["a"], got[g]["b"], got[g]["c"]], np.quantile(part.v, [0.1, 0.5, 0.95]))
+
+
+def test_quantiles_of_overlapping_groups(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"fold": rng.integers(0, 3, 600), "v": rng.exponential(10, 600).round(1)})
+    df = spark.createDataFrame(pdf).withColumn("others", F.filter(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda k: k != F.col("fold")))
+    got = {(r["others"], r["q"]): r for r in exact_quantiles(df, [], "v", [0.1, 0.5, 1.0], shared="others").collect()}
+    assert len(got) == 9
+    for (fold, q), row in got.items():
+        rest = pdf.v[pdf.fold != fold]
+        assert row["n"] == len(rest) and abs(row["quantile"] - np.quantile(rest, q)) < 1e-9
+
+
+def shuffled_rows(frame):
+    """Rows that each shuffle of a collected frame has written."""
+    sizes, waiting = [], [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        plan = waiting.pop()
+        written, kind = plan.metrics().get("shuffleRecordsWritten"), plan.getClass().getSimpleName()
+        sizes += [written.get().value()] if written.isDefined() else []
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(plan.plan())
+        waiting += [plan.children().apply(k) for k in range(plan.children().size())]
+    return sizes
+
+
+def test_quantiles_shuffle_few_rows(spark, tmp_path):
+    spark.range(40_000).select((F.xxhash64("id") % 1_000_000_007).alias("v")).write.parquet(f"{tmp_path}/values")
+    found = exact_quantiles(spark.read.parquet(f"{tmp_path}/values"), [], "v", [0.5])
+    assert len(found.collect()) == 1
+    assert 0 < max(shuffled_rows(found)) < 2_000
