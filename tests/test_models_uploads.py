@@ -145,3 +145,16 @@ def test_k_sweep_laws_and_brute_force(spark, sf001):
         assert (dist2[np.arange(len(z)), seg] <= dist2.min(axis=1) + 1e-9).all()
         assert inertia >= 0 and math.isclose(inertia, float(dist2[np.arange(len(z)), seg].sum()), rel_tol=1e-6)
         assert -1 <= sil <= 1 and math.isclose(sil, _silhouette(z, seg), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_tree_importances_prepare_customers_once(spark, sf001, monkeypatch):
+    from retention.operators import training as tr
+    splits, prepare, fit = [], mj._split_prepared, tr.fit_model
+    monkeypatch.setattr(mj, "_split_prepared", lambda *args: splits.append(args) or prepare(*args))
+    monkeypatch.setattr(tr, "fit_model", lambda kind, ready: fit(kind, ready, num_trees=3, max_depth=3))
+    rows = mj.tree_importances(spark, sf001).collect()
+    assert len(splits) == 1
+    for kind in ("forest", "boosted"):
+        mine = [r for r in rows if r.model == kind]
+        assert [r.rank for r in mine] == list(range(1, len(tr.MODEL_FEATURES) + 1))
+        assert math.isclose(sum(r.importance for r in mine), 1.0)
