@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from retention.functions.ranks import quantile_columns
@@ -138,3 +141,14 @@ def test_kmeans_keeps_its_own_vectors(spark):
     model, cost, data = sg.kmeans_best_of(points, ["a"], 2, starts=2)
     assert not data.is_cached and data.storageLevel == StorageLevel.NONE
     assert sorted(round(center[0], 6) for center in model.clusterCenters()) == [0.09, 10.1] and 0 < cost < 1
+
+
+def test_shared_passes_reach_the_cost_of_each_kmeans_run(spark):
+    """All starts of all k move on together, and each ends where a k-means run of its own does."""
+    rows = [(float(k * 37 % 101), float(k * k % 89)) for k in range(300)]
+    points = spark.createDataFrame(rows, "a double, b double").coalesce(1)
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="_x").transform(points)
+    runs = [(k, seed) for k in (2, 3, 5) for seed in (1, 2)]
+    fit = lambda k, seed, rounds: KMeans(featuresCol="_x", k=k, seed=seed, maxIter=rounds, tol=1e-6).fit(data)
+    costs = sg.kmeans_costs(points, ["a", "b"], [np.array(fit(k, seed, 0).clusterCenters()) for k, seed in runs])
+    assert costs == pytest.approx([fit(k, seed, 50).summary.trainingCost for k, seed in runs], rel=1e-9)
