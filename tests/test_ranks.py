@@ -74,3 +74,10 @@ def test_quantiles_shuffle_few_rows(spark, tmp_path):
     found = exact_quantiles(spark.read.parquet(f"{tmp_path}/values"), [], "v", [0.5])
     assert len(found.collect()) == 1
     assert 0 < max(shuffled_rows(found)) < 2_000
+
+
+def test_plan_of_quantiles_does_not_grow_with_their_number(spark):
+    """Code that spells out a comparison for each edge gets too long to be compiled."""
+    values = spark.range(100).select(F.col("id").cast("double").alias("v"))
+    plan = lambda probs: exact_quantiles(values, [], "v", probs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan([0.5]).count("_edges") == plan([k / 10 for k in range(1, 10)]).count("_edges")
