@@ -158,3 +158,14 @@ def test_tree_importances_prepare_customers_once(spark, sf001, monkeypatch):
         mine = [r for r in rows if r.model == kind]
         assert [r.rank for r in mine] == list(range(1, len(tr.MODEL_FEATURES) + 1))
         assert math.isclose(sum(r.importance for r in mine), 1.0)
+
+
+def test_calibration_fits_its_models_side_by_side(spark, sf001, monkeypatch):
+    import threading
+
+    from retention.operators import training as tr
+    # Lets a fit begin only when the other three wait as well.
+    together, fit = threading.Barrier(4, timeout=120), tr.fit_model
+    monkeypatch.setattr(tr, "fit_model", lambda *args, **params: together.wait() is not None and fit(*args, **params))
+    rows = mj.calibrate_model(spark, sf001, kind="logistic").collect()
+    assert rows and all(0 <= r.raw_probability <= 1 and 0 <= r.calibrated_probability <= 1 for r in rows)
